@@ -40,3 +40,23 @@ def seeded_order_key(seed: int, key) -> Column:
     """Lower-case hex MD5 of ``"<seed>:<key>"``: a reproducible random order."""
     k = F.col(key) if isinstance(key, str) else key
     return F.md5(F.concat(F.lit(f"{int(seed)}:"), k))
+
+
+def running_sums(df: DataFrame, order: list[Column], cols: list[str]) -> DataFrame:
+    """Add ``_cum_<c>``: the sum of ``c`` over all rows up to and including this one in
+    ``order``.
+
+    Partition totals are added as offsets, and the running sum inside a partition is a
+    window over that partition alone, so no step gathers all rows in one task.
+    """
+    tagged = df.sort(*order).withColumn("_rid", F.monotonically_increasing_id())
+    tagged = tagged.withColumn("_part", F.shiftright("_rid", _LOCAL_BITS))
+    totals = tagged.groupBy("_part").agg(*[F.sum(c).alias(c) for c in cols])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *[F.sum(c).over(before).alias(f"_off_{c}") for c in cols])
+    inside = Window.partitionBy("_part").orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
+    out = tagged.join(F.broadcast(offsets), "_part").select(
+        *df.columns,
+        *[(F.coalesce(F.col(f"_off_{c}"), F.lit(0)) + F.sum(c).over(inside)).alias(f"_cum_{c}") for c in cols],
+    )
+    return out
