@@ -252,9 +252,7 @@ def train_spam_model_sharded(spark: SparkSession, root: str, shards: int = SHARD
     over the non-empty shards."""
     ex = _examples(spark, root)
     shard = F.pmod(doc_number("doc_id"), F.lit(shards)).cast("long")
-    weights = _train(ex, _by_id(ex), shard)
-    used = ex.select(shard.alias("_s")).distinct().count()
-    return _finish_model(sgd.shard_average(weights, max(used, 1)), output, mode)
+    return _finish_model(train_sharded(ex, _by_id(ex), shard), output, mode)
 
 
 def train_spam_ensemble(spark: SparkSession, root: str, models: int = 3,
@@ -322,3 +320,25 @@ def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
     m = model.select(F.lit(0).alias("model_id"), "feature", "weight")
     s = scored_rows(examples, m, [0])
     return s.select("doc_id", "label", F.col("s_0").alias("score"), scoring.label_of("s_0").alias("prediction"))
+
+
+def train_sharded(examples: DataFrame, order: list[Column], shard: Column,
+                  block_rows: int = sgd.BLOCK_ROWS) -> DataFrame:
+    """``(feature, weight)``: one-pass chains per ``shard`` value in ``order``, averaged
+    over the non-empty shards."""
+    weights = sgd.train_one_pass(examples, order, shard, block_rows=block_rows)
+    used = examples.select(shard.alias("_s")).distinct().count()
+    return sgd.shard_average(weights, max(used, 1))
+
+
+def ensemble_report(examples: DataFrame, models: DataFrame) -> DataFrame:
+    """Per example row: the first model's score, the mean and the vote, with their labels."""
+    ids = sorted(r[0] for r in models.select("model_id").distinct().collect())
+    s = scoring.model_scores(scoring.with_row_ids(examples), models, ids, ["doc_id"])
+    avg, vote = scoring.average_score(ids), scoring.vote_score(ids)
+    first = F.col(f"s_{ids[0]}")
+    return s.select(
+        "doc_id", first.alias("score0"), avg.alias("average"), vote.alias("vote"),
+        scoring.label_of(first).alias("pred0"), scoring.label_of(avg).alias("pred_average"),
+        scoring.label_of(vote).alias("pred_vote"),
+    )

@@ -51,18 +51,34 @@ def personalized_ranks(edges: DataFrame, vertices: DataFrame, sources: DataFrame
     return state.select("set_id", "node", "rank"), ids
 
 
-def _one_set(spark: SparkSession, root: str, set_id: int, vertices: DataFrame) -> DataFrame:
-    seeds = read_parquet_table(spark, root, "seed_nodes").where(F.col("set_id") == set_id)
-    src = seeds.select("node").distinct()
+def source_teleport(sources: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``(node, t)``: the distinct ``sources(node)`` sharing teleport mass 1/m.
+
+    Raises ``ValueError`` for an empty source list or a source that is not a vertex.
+    """
+    src = sources.select("node").distinct()
     m = src.count()
     if m == 0:
-        raise ValueError(f"source set {set_id} is empty")
-    unknown = src.join(vertices, "node", "left_anti").limit(1).count()
-    if unknown:
-        raise ValueError(f"source set {set_id} names a node that heads no line")
+        raise ValueError("the source set is empty")
+    if src.join(vertices, "node", "left_anti").limit(1).count():
+        raise ValueError("a source is not a vertex of the graph")
     return src.select("node", F.lit(1.0 / m).alias("t"))
 
 
+def personalized_from_sources(edges: DataFrame, vertices: DataFrame, sources: DataFrame,
+                              rounds: int = ROUNDS, damping: float = ranking.DAMPING) -> DataFrame:
+    """``(node, rank)`` of personalized PageRank for one source list (rejected when invalid)."""
+    tele = source_teleport(sources, vertices)
+    ranks, _ = personalized_ranks(edges, vertices, tele.select(F.lit(0).alias("set_id"), "node"),
+                                  rounds, damping)
+    return ranks.select("node", "rank")
+
+
+def _one_set(spark: SparkSession, root: str, set_id: int, vertices: DataFrame) -> DataFrame:
+    seeds = read_parquet_table(spark, root, "seed_nodes").where(F.col("set_id") == set_id)
+    return source_teleport(seeds, vertices)
+
+
 # ---------------------------------------------------------------------------------------
 # graph tables
 
@@ -188,10 +204,8 @@ def personalized_pagerank(spark: SparkSession, root: str, set_id: int = 1, round
     node that heads no line.
     """
     edges, vertices = _graph(spark, root)
-    tele = _one_set(spark, root, set_id, vertices)
-    ranks, _ = personalized_ranks(edges, vertices, tele.select(F.lit(set_id).alias("set_id"), "node"),
-                                  rounds, damping)
-    ranks = ranks.select("node", "rank")
+    seeds = read_parquet_table(spark, root, "seed_nodes").where(F.col("set_id") == set_id)
+    ranks = personalized_from_sources(edges, vertices, seeds, rounds, damping)
     if output is not None:
         write_lines(ranks.select(tuple_line(F.col("node"), F.col("rank"))), output, mode)
     return ranks

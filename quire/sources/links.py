@@ -54,3 +54,13 @@ def graph_from_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     edges = records.select(F.col("node").alias("src"), F.explode("targets").alias("dst"))
     vertices = records.groupBy("node").agg(F.sum(F.size("targets")).cast("long").alias("deg"))
     return edges, vertices
+
+
+def vertices_of_edges(edges: DataFrame) -> DataFrame:
+    """``vertices(node, deg)`` for every endpoint of ``edges(src, dst)``; no rank is lost
+    when every endpoint is a vertex."""
+    ends = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
+    deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
+    return ends.distinct().join(deg, "node", "left").select(
+        "node", F.coalesce(F.col("deg"), F.lit(0)).cast("long").alias("deg")
+    )
