@@ -22,7 +22,7 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators.joins import sized_broadcast
@@ -86,9 +86,10 @@ def run_rounds(
 ) -> tuple[DataFrame, int]:
     """Run up to ``rounds`` rounds from ``start``; returns the final state and rounds run.
 
-    With ``until`` set, stops after the first round whose total change per set
-    (sum of ``|rank' - rank|``) is below it.  ``on_round(k, state)`` sees the state after
-    each round, and ``on_round(0, start)`` the start.
+    With ``until`` set, stops after the first round whose total change (sum of
+    ``|rank' - rank|`` over all rows, measured while the round is written) is below it.
+    ``on_round(k, state)`` sees the state after each round, and ``on_round(0, start)``
+    the start.
     """
     spark = start.sparkSession
     state_dir = state_dir or scratch_path(spark, "ranks")
@@ -106,17 +107,15 @@ def run_rounds(
         while k < rounds:
             nxt = rank_round(e, state.select(*cols), damping, sets)
             k += 1
+            seen = Observation(f"change-{k}")
+            if until is not None:
+                nxt = nxt.observe(seen, F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("change"))
             nxt.write.parquet(_round_path(state_dir, k))
             state = spark.read.parquet(_round_path(state_dir, k))
             if on_round is not None:
                 on_round(k, state)
             if until is not None:
-                change = (
-                    state.groupBy("set_id")
-                    .agg(F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("c"))
-                    .agg(F.max("c"))
-                    .first()[0]
-                )
+                change = seen.get.get("change")
                 if change is not None and change < until:
                     break
     finally:

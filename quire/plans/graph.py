@@ -229,3 +229,16 @@ def personalized_pagerank_all_sets(spark: SparkSession, root: str, rounds: int =
     if not ids:
         return spark.createDataFrame([], "set_id int, node bigint, rank double")
     return ranks.select(F.col("set_id").cast("int").alias("set_id"), "node", "rank")
+
+
+def pagerank_random_walk_estimate(spark: SparkSession, root: str, walkers: int = 128,
+                                  damping: float = ranking.DAMPING, seed: int = 0) -> DataFrame:
+    """PageRank estimated from ``walkers`` simulated random walks per head.
+
+    The expected summed absolute error over all heads is about ``sqrt((1 - d) / walkers)``
+    (0.03 for the default), and a head of rank at least 10/N gets thousands of visits.
+    """
+    from quire.operators.walks import random_walk_ranks
+
+    edges, vertices = _graph(spark, root)
+    return random_walk_ranks(edges, vertices, walkers, damping, seed)
