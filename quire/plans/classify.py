@@ -71,8 +71,12 @@ def parse_model_lines(spark: SparkSession, root: str, output: str | None = None,
 
 
 def read_model_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Models written by :func:`write_models`: ``(model_id, feature, weight)``."""
-    return parse_models(spark.read.text(path).withColumnRenamed("value", "line"))
+    """Models written by :func:`write_models` (one ``model_id=<m>`` folder per model) or a
+    single model's ``(feature,weight)`` lines (read as model 0): ``(model_id, feature, weight)``."""
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    if "model_id" not in lines.columns:
+        lines = lines.withColumn("model_id", F.lit(0))
+    return parse_models(lines)
 
 
 def write_models(weights: DataFrame, path: str, mode: str = "errorifexists") -> None:
