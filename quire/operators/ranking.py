@@ -30,8 +30,8 @@ from quire.session import path_exists, scratch_path
 
 DAMPING = 0.85
 
-#: Above this many sets the per-set dangling table is joined without a broadcast hint.
-MAX_BROADCAST_SETS = 100_000
+#: Most source sets ranked in one run; each set's dead-end rank is one observed metric.
+MAX_OBSERVED_SETS = 1_000
 
 
 def _round_path(state_dir: str, k: int) -> str:
@@ -53,25 +53,44 @@ def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     return edges.select("src", "dst").repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def rank_round(edges: DataFrame, state: DataFrame, damping: float, sets: int) -> DataFrame:
-    """One round over ``state``; returns the next state with ``prev`` holding the old rank."""
+def rank_round(edges: DataFrame, state: DataFrame, damping: float, dang: dict[int, float]) -> DataFrame:
+    """One round over ``state``; returns the next state with ``prev`` holding the old rank.
+
+    ``dang`` is the dead-end rank of each set in ``state``.  Contributions and the state
+    rows meet in one aggregation (a union grouped by set and node) instead of an
+    aggregation followed by a join, so a round has a single shuffle of per-node rows.
+    """
     shares = state.where(F.col("deg") > 0).select(
         "set_id", F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("share")
     )
-    inflow = (
-        edges.join(shares, "src")
-        .groupBy("set_id", F.col("dst").alias("node"))
-        .agg(F.sum("share").alias("inflow"))
+    none_l, none_d = F.lit(None).cast("long"), F.lit(None).cast("double")
+    sent = edges.join(shares, "src").select(
+        "set_id", F.col("dst").alias("node"), F.col("share").alias("c"),
+        none_l.alias("deg"), none_d.alias("t"), none_d.alias("prev"),
     )
-    dang = state.where(F.col("deg") == 0).groupBy("set_id").agg(F.sum("rank").alias("dang"))
-    if sets <= MAX_BROADCAST_SETS:
-        dang = F.broadcast(dang)
-    nxt = state.join(inflow, ["set_id", "node"], "left").join(dang, "set_id", "left")
+    own = state.select("set_id", "node", F.lit(0.0).alias("c"), "deg", "t", F.col("rank").alias("prev"))
+    met = own.unionByName(sent).groupBy("set_id", "node").agg(
+        F.sum("c").alias("inflow"), F.max("deg").alias("deg"), F.max("t").alias("t"), F.max("prev").alias("prev")
+    ).where(F.col("deg").isNotNull())
     d = float(damping)
-    rank = F.lit(d) * F.coalesce(F.col("inflow"), F.lit(0.0)) + (
-        F.lit(1.0 - d) + F.lit(d) * F.coalesce(F.col("dang"), F.lit(0.0))
-    ) * F.col("t")
-    return nxt.select("set_id", "node", "deg", "t", F.col("rank").alias("prev"), rank.alias("rank"))
+    if len(dang) == 1:
+        dead = F.lit(float(next(iter(dang.values()))))
+    else:
+        dead = F.coalesce(
+            F.element_at(F.create_map(*[x for k, v in dang.items() for x in (F.lit(k), F.lit(float(v)))]),
+                         F.col("set_id")),
+            F.lit(0.0),
+        )
+    rank = F.lit(d) * F.col("inflow") + (F.lit(1.0 - d) + F.lit(d) * dead) * F.col("t")
+    return met.select("set_id", "node", "deg", "t", "prev", rank.alias("rank"))
+
+
+def dead_end_rank(state: DataFrame) -> dict[int, float]:
+    """Rank held by dead ends, per set (one small row per set reaches the driver)."""
+    rows = state.groupBy("set_id").agg(
+        F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("d")
+    ).collect()
+    return {int(r["set_id"]): float(r["d"] or 0.0) for r in rows}
 
 
 def run_rounds(
@@ -79,19 +98,23 @@ def run_rounds(
     start: DataFrame,
     rounds: int,
     damping: float = DAMPING,
-    sets: int = 1,
+    set_ids: list[int] | None = None,
     state_dir: str | None = None,
     until: float | None = None,
     on_round: Callable[[int, DataFrame], None] | None = None,
 ) -> tuple[DataFrame, int]:
     """Run up to ``rounds`` rounds from ``start``; returns the final state and rounds run.
 
-    With ``until`` set, stops after the first round whose total change (sum of
-    ``|rank' - rank|`` over all rows, measured while the round is written) is below it.
-    ``on_round(k, state)`` sees the state after each round, and ``on_round(0, start)``
-    the start.
+    ``set_ids`` lists the sets of the state (default: the single set 0).  With ``until``
+    set, stops after the first round whose total change (sum of ``|rank' - rank|`` over
+    all rows) is below it.  The change and each set's dead-end rank are observed while the
+    round is written, so a round is one Spark job.  ``on_round(k, state)`` sees the state
+    after each round, and ``on_round(0, start)`` the start.
     """
     spark = start.sparkSession
+    set_ids = sorted(set_ids or [0])
+    if len(set_ids) > MAX_OBSERVED_SETS:
+        raise ValueError(f"at most {MAX_OBSERVED_SETS} source sets per run; split the sets")
     state_dir = state_dir or scratch_path(spark, "ranks")
     cols = ["set_id", "node", "deg", "t", "rank"]
     done = last_completed_round(spark, state_dir, rounds)
@@ -101,23 +124,30 @@ def run_rounds(
     state = spark.read.parquet(_round_path(state_dir, done))
     if on_round is not None and done == 0:
         on_round(0, state)
+    dang = dead_end_rank(state)
+    dang = {s: dang.get(s, 0.0) for s in set_ids}
     e = prepare_edges(edges)
     k = done
     try:
         while k < rounds:
-            nxt = rank_round(e, state.select(*cols), damping, sets)
+            nxt = rank_round(e, state.select(*cols), damping, dang)
             k += 1
-            seen = Observation(f"change-{k}")
-            if until is not None:
-                nxt = nxt.observe(seen, F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("change"))
-            nxt.write.parquet(_round_path(state_dir, k))
+            seen = Observation(f"round-{k}")
+            metrics = [
+                F.sum(F.when((F.col("set_id") == F.lit(s)) & (F.col("deg") == 0), F.col("rank"))
+                      .otherwise(F.lit(0.0))).alias(f"dang_{i}")
+                for i, s in enumerate(set_ids)
+            ]
+            metrics.append(F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("change"))
+            nxt.observe(seen, *metrics).write.parquet(_round_path(state_dir, k))
+            got = seen.get
+            dang = {s: float(got.get(f"dang_{i}") or 0.0) for i, s in enumerate(set_ids)}
             state = spark.read.parquet(_round_path(state_dir, k))
             if on_round is not None:
                 on_round(k, state)
-            if until is not None:
-                change = seen.get.get("change")
-                if change is not None and change < until:
-                    break
+            change = got.get("change")
+            if until is not None and change is not None and change < until:
+                break
     finally:
         e.unpersist()
     return state.select(*cols), k

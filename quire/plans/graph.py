@@ -47,7 +47,7 @@ def personalized_ranks(edges: DataFrame, vertices: DataFrame, sources: DataFrame
     start, ids = ranking.personalized_start(vertices, sources)
     if not ids:
         return None, []
-    state, _ = ranking.run_rounds(edges, start, rounds, damping, sets=len(ids), state_dir=state_dir)
+    state, _ = ranking.run_rounds(edges, start, rounds, damping, set_ids=ids, state_dir=state_dir)
     return state.select("set_id", "node", "rank"), ids
 
 
