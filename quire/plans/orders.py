@@ -191,7 +191,9 @@ def current_order_lines(spark: SparkSession, root: str, fmt: str = "parquet") ->
     """One row per (order key, line number): the latest arrival; ties by price, quantity.
 
     A single aggregation keeps the greatest ``(l_loaded_at, l_extendedprice, l_quantity,
-    ...)`` struct per key; exact repeats collapse in the map-side partial aggregate.
+    ...)`` struct per key; exact repeats collapse in the map-side partial aggregate.  Rows
+    that tie on all three are told apart by their remaining columns in stored order
+    (greater first, a null below any value), so the choice is deterministic.
     """
     lines = _tables(spark, root, fmt)("order_lines")
     rank_first = ["l_loaded_at", "l_extendedprice", "l_quantity"]

@@ -4,4 +4,5 @@ SELECT l_orderkey, l_partkey, l_suppkey, l_linenumber, l_quantity, l_extendedpri
   l_shipinstruct, l_shipmode, l_comment, l_loaded_at
 FROM (SELECT DISTINCT * FROM order_lines)
 QUALIFY row_number() OVER (PARTITION BY l_orderkey, l_linenumber
-  ORDER BY l_loaded_at DESC, l_extendedprice DESC, l_quantity DESC) = 1
+  ORDER BY l_loaded_at DESC, l_extendedprice DESC, l_quantity DESC,
+    l_partkey DESC NULLS LAST, l_suppkey DESC NULLS LAST, l_discount DESC NULLS LAST, l_tax DESC NULLS LAST, l_returnflag DESC NULLS LAST, l_linestatus DESC NULLS LAST, l_shipdate DESC NULLS LAST, l_commitdate DESC NULLS LAST, l_receiptdate DESC NULLS LAST, l_shipinstruct DESC NULLS LAST, l_shipmode DESC NULLS LAST, l_comment DESC NULLS LAST) = 1
