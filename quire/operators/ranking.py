@@ -14,7 +14,8 @@ PageRank, 1/m on the m sources of a personalized set).  A round computes, per se
 Rank sent to a node outside the state is lost.  Each round is written to a state folder
 in the checkpoint root (or the caller's ``state_dir``), which cuts the lineage and lets a
 stopped run resume from its last completed round.  The edge table is hash-partitioned by
-source once and persisted, so a round shuffles only per-node rows, never the edges.
+source (salted for hot sources, see :class:`Edges`) once and persisted, so a round
+shuffles only per-node rows, never the edges.
 """
 
 from __future__ import annotations
@@ -46,14 +47,46 @@ def last_completed_round(spark: SparkSession, state_dir: str, limit: int) -> int
     return None
 
 
-def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Edges hash-partitioned by source and kept for the rounds."""
-    spark = edges.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return edges.select("src", "dst").repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
+class Edges:
+    """Edges hash-partitioned by (source, salt) and kept for the rounds.
+
+    A source with more out-links than an average partition holds (E / P) is hot: its
+    edges are spread over ``ceil(deg / (E / P))`` salts by a hash of the target, and its
+    share is sent to every salt, so no single task holds a hot node's links.  There are
+    at most P hot nodes, so their salt counts are a small table.
+    """
+
+    def __init__(self, edges: DataFrame, partitions: int | None = None):
+        spark = edges.sparkSession
+        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        e = edges.select("src", "dst")
+        total = e.count()
+        per_task = max(1, -(-total // n))
+        # at most n nodes can exceed the per-task share of all edges
+        hot = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).where(F.col("deg") > per_task).collect()
+        self.salts = {int(r["src"]): int(-(-r["deg"] // per_task)) for r in hot}
+        if self.salts:
+            m = F.create_map(*[x for k, v in self.salts.items() for x in (F.lit(k), F.lit(v))])
+            count = F.coalesce(F.element_at(m, F.col("src")), F.lit(1))
+            salt = F.pmod(F.xxhash64("dst"), count).cast("int")
+            self._salt_count = count
+        else:
+            salt = F.lit(0)
+        self.df = e.withColumn("_salt", salt).repartition(n, "src", "_salt").persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+
+    def salted(self, shares: DataFrame) -> DataFrame:
+        """``shares(src, ...)`` with one row per salt of its source."""
+        if not self.salts:
+            return shares.withColumn("_salt", F.lit(0))
+        return shares.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salt_count - 1)))
+
+    def unpersist(self) -> None:
+        self.df.unpersist()
 
 
-def rank_round(edges: DataFrame, state: DataFrame, damping: float, dang: dict[int, float]) -> DataFrame:
+def rank_round(edges: Edges, state: DataFrame, damping: float, dang: dict[int, float]) -> DataFrame:
     """One round over ``state``; returns the next state with ``prev`` holding the old rank.
 
     ``dang`` is the dead-end rank of each set in ``state``.  Contributions and the state
@@ -64,7 +97,7 @@ def rank_round(edges: DataFrame, state: DataFrame, damping: float, dang: dict[in
         "set_id", F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("share")
     )
     none_l, none_d = F.lit(None).cast("long"), F.lit(None).cast("double")
-    sent = edges.join(shares, "src").select(
+    sent = edges.df.join(edges.salted(shares), ["src", "_salt"]).select(
         "set_id", F.col("dst").alias("node"), F.col("share").alias("c"),
         none_l.alias("deg"), none_d.alias("t"), none_d.alias("prev"),
     )
@@ -126,7 +159,7 @@ def run_rounds(
         on_round(0, state)
     dang = dead_end_rank(state)
     dang = {s: dang.get(s, 0.0) for s in set_ids}
-    e = prepare_edges(edges)
+    e = Edges(edges)
     k = done
     try:
         while k < rounds:
@@ -222,7 +255,7 @@ def run_drop_unreached(
         teleport.select("node", F.col("t").alias("rank")).write.parquet(_round_path(state_dir, 0))
         done = 0
     state = spark.read.parquet(_round_path(state_dir, done))
-    e = prepare_edges(edges)
+    e = Edges(edges)
     deg = vertices.select("node", "deg")
     tele = sized_broadcast(teleport.select("node", "t"))
     d = float(damping)
@@ -234,7 +267,7 @@ def run_drop_unreached(
             )
             # a single number per round
             dang = ranked.where(F.col("deg") == 0).agg(F.sum("rank")).first()[0] or 0.0
-            inflow = e.join(shares, "src").groupBy(F.col("dst").alias("node")).agg(
+            inflow = e.df.join(e.salted(shares), ["src", "_salt"]).groupBy(F.col("dst").alias("node")).agg(
                 F.sum("share").alias("inflow")
             )
             nxt = inflow.join(tele, "node", "left").select(

@@ -118,3 +118,18 @@ def test_until_converged_reaches_the_fixed_point(spark, data_dir):
     rounds = {row["rounds"] for row in got}
     assert len(rounds) == 1 and rounds.pop() < 200
     assert all(abs(row["rank"] - r[idx[row["node"]]]) < 1e-9 for row in got)
+
+
+def test_a_hot_source_is_spread_over_salts(spark):
+    # made-up star: node 1 links to 400 targets, everything else is small
+    rows = ["1\t" + "\t".join(str(t) for t in range(2, 402))] + [f"{t}\t1" for t in range(2, 402)]
+    edges, vertices = graph.link_graph(lines(spark, *rows))
+    e = ranking.Edges(edges, partitions=8)
+    try:
+        assert e.salts.get(1, 0) >= 4
+        per_task = e.df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert per_task < 400
+    finally:
+        e.unpersist()
+    r, _ = graph.pagerank_ranks(edges, vertices, 3)
+    assert abs(r.agg(F.sum("rank")).first()[0] - 1.0) < 1e-12
