@@ -82,3 +82,23 @@ def merge_line_feed(spark: SparkSession, root: str, table: str | None = None,
     new_feed_rows(base, feed).write.parquet(staged)
     spark.read.parquet(staged).write.mode("append").parquet(table)
     return spark.read.parquet(table)
+
+
+def feed_file_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed file: all lines, empty lines, valid lines and rejects by reason."""
+    from quire.sources.feed import parse_feed
+
+    p = parse_feed(_feed(spark, root), keep=["feed_file"])
+    reason = F.col("_reason")
+
+    def n(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    return p.groupBy("feed_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        n(F.col("_empty")).alias("empty"),
+        n(~F.col("_empty") & reason.isNull()).alias("valid"),
+        n(~F.col("_empty") & (reason == "fields")).alias("bad_fields"),
+        n(~F.col("_empty") & (reason == "number")).alias("bad_number"),
+        n(~F.col("_empty") & (reason == "date")).alias("bad_date"),
+    )

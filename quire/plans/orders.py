@@ -510,3 +510,21 @@ def approx_top_suppliers(spark: SparkSession, root: str, k: int = 10, fmt: str =
     lines = _tables(spark, root, fmt)("order_lines")
     counts = lines.groupBy("l_suppkey").agg(F.count(F.lit(1)).alias("lines"))
     return counts.orderBy(F.desc("lines"), F.asc("l_suppkey")).limit(k)
+
+
+def arrival_lag_profile(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Lines by how many days after their ship day they arrived (``l_loaded_at``).
+
+    Buckets: ``no ship day``, ``early`` (arrived before the ship day), ``0-3``, ``4-30``,
+    ``31-400`` and ``over 400`` days; with the line count and the largest lag of each.
+    This sizes the lateness a streaming job must accept.
+    """
+    lines = _tables(spark, root, fmt)("order_lines")
+    lag = F.datediff(F.to_date("l_loaded_at"), day_of("l_shipdate"))
+    bucket = (
+        F.when(lag.isNull(), "no ship day").when(lag < 0, "early").when(lag <= 3, "0-3")
+        .when(lag <= 30, "4-30").when(lag <= 400, "31-400").otherwise("over 400")
+    )
+    return lines.select(bucket.alias("bucket"), lag.alias("_lag")).groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("lines"), F.max("_lag").alias("max_lag")
+    )
