@@ -97,3 +97,21 @@ def test_approximate_reports_meet_their_bounds(spark, sf):
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
     top = orders.approx_top_suppliers(spark, sf).collect()
     assert top[0][0] == 1 and len(top) == 10
+
+
+def test_price_quantiles_are_values_near_the_exact_rank(spark, sf):
+    import math
+
+    got = {(r[0], r[1]): r[2:] for r in orders.approx_price_quantiles(spark, sf).collect()}
+    groups = {}
+    for r in spark.read.parquet(f"{sf}/order_lines.parquet").select(
+            "l_returnflag", "l_linestatus", "l_extendedprice").collect():
+        groups.setdefault((r[0], r[1]), []).append(r[2])
+    assert got.keys() == groups.keys()
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        for q, v in zip((0.25, 0.5, 0.75, 0.99), got[key]):
+            exact = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - exact) for r in ranks) <= max(1, 0.01 * n)
