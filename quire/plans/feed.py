@@ -61,17 +61,18 @@ def new_feed_rows(base: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def merge_line_feed(spark: SparkSession, root: str, table: str | None = None,
-                    quarantine: str | None = None) -> DataFrame:
+                    quarantine: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Order lines plus the valid feed lines they do not already hold.
 
     Without ``table`` the result is ``order_lines`` with the new rows added.  With
     ``table`` (a Parquet order-line table; created from ``order_lines`` on the first run)
     the new rows are appended to it and the table is returned, so a rerun over the same
-    feed files adds nothing.  Rejected lines go to ``quarantine`` when given.
+    feed files adds nothing.  Rejected lines go to ``quarantine`` when given (written
+    with ``mode``).
     """
     feed = _feed(spark, root)
     if quarantine is not None:
-        feed_rejects(feed, keep=["feed_file"]).write.mode("overwrite").parquet(quarantine)
+        feed_rejects(feed, keep=["feed_file"]).write.mode(mode).parquet(quarantine)
     if table is None:
         base = read_parquet_table(spark, root, "order_lines").select(*ORDER_LINE_COLUMNS)
         return base.unionByName(new_feed_rows(base, feed))

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the rows DuckDB computes from the same tables."""
+"""Every job with expected-result SQL returns the rows DuckDB computes from the same tables."""
 
 from importlib import resources
 
@@ -24,7 +24,7 @@ ORDERED = {"shipments_by_nation", "monthly_shipments", "top_unshipped_orders", "
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, sf, name):
+def test_matches_expected_sql(spark, sf, name):
     assert_same(job(name)(spark, sf), duck(sf, SQL[name]), ordered=name in ORDERED)
 
 
@@ -35,6 +35,6 @@ ODD = ["current_order_lines", "pricing_summary_all_dates", "ship_date_quality",
 
 
 @pytest.mark.parametrize("name", ODD)
-def test_odd_rows_match_reference_sql(spark, data_dir, name):
+def test_odd_rows_match_expected_sql(spark, data_dir, name):
     root = f"{data_dir}/odd"
     assert_same(job(name)(spark, root), duck(root, SQL[name]))
