@@ -58,7 +58,8 @@ def graph_from_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def vertices_of_edges(edges: DataFrame) -> DataFrame:
     """``vertices(node, deg)`` for every endpoint of ``edges(src, dst)``; no rank is lost
-    when every endpoint is a vertex."""
+    when every endpoint is a vertex.  Edges with a null endpoint are ignored."""
+    edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     ends = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
     deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
     return ends.distinct().join(deg, "node", "left").select(
