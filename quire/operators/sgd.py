@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from quire.session import scratch_path
+from quire.session import path_exists, scratch_path
 
 RATE = 0.002
 BLOCK_ROWS = 500_000
@@ -76,7 +76,8 @@ def train_one_pass(
     within a shard (compared in Spark's ordering, which for strings is code-point order);
     ``shard`` (default: all in shard 0) assigns each example to an independent chain.
     ``y`` is 1 exactly when ``label == positive``.  Every feature seen in a shard gets a
-    row, also when its weight stayed 0.
+    row, also when its weight stayed 0.  Rerunning with the same ``state_dir`` reuses the
+    written blocks and resumes after the last completed round.
     """
     spark = examples.sparkSession
     state_dir = state_dir or scratch_path(spark, "sgd")
@@ -87,17 +88,18 @@ def train_one_pass(
         (F.col("label") == F.lit(positive)).cast("int").alias("_y"),
         F.coalesce(F.col("features"), F.array().cast("array<bigint>")).alias("features"),
     )
-    n = ex.count()
-    if n == 0:
-        return spark.createDataFrame([], WEIGHTS)
-    parts = max(1, math.ceil(n / block_rows))
     blocks_path = f"{state_dir}/blocks"
-    (
-        ex.repartitionByRange(parts, "_shard", *order_names)
-        .withColumn("_block", F.spark_partition_id())
-        .write.partitionBy("_block")
-        .parquet(blocks_path)
-    )
+    if not path_exists(spark, f"{blocks_path}/_SUCCESS"):
+        n = ex.count()
+        if n == 0:
+            return spark.createDataFrame([], WEIGHTS)
+        parts = max(1, math.ceil(n / block_rows))
+        (
+            ex.repartitionByRange(parts, "_shard", *order_names)
+            .withColumn("_block", F.spark_partition_id())
+            .write.partitionBy("_block")
+            .parquet(blocks_path)
+        )
     blocks = spark.read.parquet(blocks_path)
     # one row per shard
     spans = blocks.groupBy("_shard").agg(F.min("_block").alias("a"), F.max("_block").alias("b")).collect()
@@ -105,7 +107,12 @@ def train_one_pass(
     rounds = max(b - a + 1 for a, b in spans.values())
     fit = _block_fitter(order_names, rate)
     weights = spark.createDataFrame([], WEIGHTS)
-    for r in range(rounds):
+    first = 0
+    for r in range(rounds - 1, -1, -1):
+        if path_exists(spark, f"{state_dir}/weights-{r:06d}/_SUCCESS"):
+            weights, first = spark.read.parquet(f"{state_dir}/weights-{r:06d}"), r + 1
+            break
+    for r in range(first, rounds):
         pairs = [(s, a + r) for s, (a, b) in spans.items() if a + r <= b]
         todo = spark.createDataFrame(pairs, "_shard long, _block int")
         part = blocks.where(F.col("_block").isin(sorted({p for _, p in pairs}))).join(
@@ -121,7 +128,9 @@ def train_one_pass(
             .cogroup(current.withColumnRenamed("shard", "_shard").groupBy("_shard"))
             .applyInPandas(fit, WEIGHTS)
         )
-        merged = weights.join(fitted.select("shard", "feature"), ["shard", "feature"], "left_anti").unionByName(fitted)
+        # the fitted rows are exactly the block's features, so the old weights of those
+        # features are dropped by key and the Python fit runs once
+        merged = weights.join(used, ["shard", "feature"], "left_anti").unionByName(fitted)
         path = f"{state_dir}/weights-{r:06d}"
         merged.write.parquet(path)
         weights = spark.read.parquet(path)
@@ -133,7 +142,3 @@ def shard_average(weights: DataFrame, shards: int) -> DataFrame:
     (the number of non-empty shards; a shard without the feature counts as 0)."""
     return weights.groupBy("feature").agg((F.sum("weight") / F.lit(float(shards))).alias("weight"))
 
-
-def nonempty_shards(weights_or_examples: DataFrame, shard: Column) -> int:
-    """Number of distinct shard values (one row per shard reaches the driver)."""
-    return weights_or_examples.select(shard.alias("_s")).distinct().count()

@@ -136,3 +136,13 @@ def test_ensemble_models_written_one_file_each(spark, sf, workdir):
 def test_holdout_quality_bar(spark, sf):
     row = classify.spam_holdout_evaluation(spark, sf).first()
     assert row["n"] > 0 and 0.5 <= row["auc"] <= 1.0 and 0.0 <= row["accuracy"] <= 1.0
+
+
+def test_training_resumes_from_written_rounds(spark, sf, workdir):
+    lines = spark.read.parquet(f"{sf}/example_lines.parquet")
+    ex = parse_examples(lines, keep=[F.trim(F.col("line")).alias("_line")])
+    order = [F.col("doc_id"), F.col("_line")]
+    state = f"{workdir}/sgd"
+    first = weights(sgd.train_one_pass(ex, order, block_rows=400, state_dir=state))
+    again = weights(sgd.train_one_pass(ex, order, block_rows=400, state_dir=state))
+    assert first == again

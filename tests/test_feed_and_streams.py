@@ -99,3 +99,15 @@ def test_streamed_feed_and_scores_equal_the_batch_jobs(spark, sf, tmp_path):
                         str(tmp_path / "eout"), str(tmp_path / "eck"))
     got = sorted(map(tuple, jobs.scored_predictions(spark, str(tmp_path / "eout")).collect()))
     assert got == sorted(map(tuple, classify.apply_spam_model(spark, sf).collect()))
+
+
+def test_a_replayed_batch_writes_nothing(spark, tmp_path):
+    from quire.streaming.sink import CommittedBatches
+
+    sink = CommittedBatches(str(tmp_path / "sink"))
+    rows = spark.createDataFrame([(1,), (2,)], "x int")
+    sink.write(0, {"out": rows})
+    sink.write(0, {"out": rows})
+    sink.write(1, {"out": rows.limit(1)})
+    got = sink.read(spark, "out", rows.schema)
+    assert sorted(r["x"] for r in got.collect()) == [1, 1, 2]
