@@ -35,6 +35,16 @@ DAMPING = 0.85
 MAX_OBSERVED_SETS = 1_000
 
 
+def materialize_graph(edges: DataFrame, vertices: DataFrame, state_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``edges(src, dst)`` and ``vertices(node, deg)`` once under ``state_dir`` (kept
+    for a resumed run) and read them back, so later steps never re-derive the graph."""
+    spark = edges.sparkSession
+    for name, df, cols in (("edges", edges, ["src", "dst"]), ("vertices", vertices, ["node", "deg"])):
+        if not path_exists(spark, f"{state_dir}/{name}/_SUCCESS"):
+            df.select(*cols).write.parquet(f"{state_dir}/{name}")
+    return spark.read.parquet(f"{state_dir}/edges"), spark.read.parquet(f"{state_dir}/vertices")
+
+
 def _round_path(state_dir: str, k: int) -> str:
     return f"{state_dir}/round-{k:05d}"
 

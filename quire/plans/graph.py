@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import ranking
+from quire.session import scratch_path
 from quire.sources import links
 from quire.sources.tables import read_parquet_table
 from quire.sources.writers import tuple_line, write_lines
@@ -33,6 +34,8 @@ def pagerank_ranks(edges: DataFrame, vertices: DataFrame, rounds: int = ROUNDS,
                    damping: float = ranking.DAMPING, state_dir: str | None = None,
                    on_round=None, until: float | None = None) -> tuple[DataFrame, int]:
     """``(node, rank)`` after PageRank rounds with uniform teleport over ``vertices``."""
+    state_dir = state_dir or scratch_path(edges.sparkSession, "pagerank")
+    edges, vertices = ranking.materialize_graph(edges, vertices, state_dir)
     state, k = ranking.run_rounds(
         edges, ranking.uniform_start(vertices), rounds, damping,
         state_dir=state_dir, until=until, on_round=on_round,
@@ -44,6 +47,8 @@ def personalized_ranks(edges: DataFrame, vertices: DataFrame, sources: DataFrame
                        rounds: int = ROUNDS, damping: float = ranking.DAMPING,
                        state_dir: str | None = None) -> tuple[DataFrame, list[int]]:
     """``(set_id, node, rank)`` for every accepted set of ``sources(set_id, node)``."""
+    state_dir = state_dir or scratch_path(edges.sparkSession, "personalized")
+    edges, vertices = ranking.materialize_graph(edges, vertices, state_dir)
     start, ids = ranking.personalized_start(vertices, sources)
     if not ids:
         return None, []
@@ -216,8 +221,10 @@ def personalized_pagerank_drop_unreached(spark: SparkSession, root: str, set_id:
                                          damping: float = ranking.DAMPING) -> DataFrame:
     """Personalized ranking with the update where unreached nodes drop out."""
     edges, vertices = _graph(spark, root)
+    state_dir = scratch_path(spark, "unreached")
+    edges, vertices = ranking.materialize_graph(edges, vertices, state_dir)
     tele = _one_set(spark, root, set_id, vertices)
-    return ranking.run_drop_unreached(edges, vertices, tele, rounds, damping)
+    return ranking.run_drop_unreached(edges, vertices, tele, rounds, damping, state_dir=state_dir)
 
 
 def personalized_pagerank_all_sets(spark: SparkSession, root: str, rounds: int = ROUNDS,
