@@ -31,6 +31,9 @@ from quire.session import path_exists, scratch_path
 
 DAMPING = 0.85
 
+#: Target number of edges held by one partition of the persisted edge table.
+EDGES_PER_PARTITION = 4_000_000
+
 #: Most source sets ranked in one run; each set's dead-end rank is one observed metric.
 MAX_OBSERVED_SETS = 1_000
 
@@ -68,9 +71,14 @@ class Edges:
 
     def __init__(self, edges: DataFrame, partitions: int | None = None):
         spark = edges.sparkSession
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         e = edges.select("src", "dst")
         total = e.count()
+        # about EDGES_PER_PARTITION edges per partition, at least one per core, at most
+        # the session's shuffle partitions
+        n = partitions or min(
+            int(spark.conf.get("spark.sql.shuffle.partitions")),
+            max(spark.sparkContext.defaultParallelism, -(-total // EDGES_PER_PARTITION)),
+        )
         per_task = max(1, -(-total // n))
         # at most n nodes can exceed the per-task share of all edges
         hot = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).where(F.col("deg") > per_task).collect()
