@@ -133,3 +133,14 @@ def test_a_hot_source_is_spread_over_salts(spark):
         e.unpersist()
     r, _ = graph.pagerank_ranks(edges, vertices, 3)
     assert abs(r.agg(F.sum("rank")).first()[0] - 1.0) < 1e-12
+
+
+def test_random_walk_estimate_meets_its_bounds(spark, data_dir):
+    sf = f"{data_dir}/sf0.001"
+    exact = {r["node"]: r["rank"] for r in graph.pagerank_until_converged(spark, sf).collect()}
+    est = {r["node"]: r["rank"] for r in graph.pagerank_random_walk_estimate(spark, sf).collect()}
+    n = len(exact)
+    assert est.keys() == exact.keys()
+    assert sum(abs(est[k] - exact[k]) for k in exact) <= 0.05
+    big = [k for k in exact if exact[k] >= 10 / n]
+    assert all(abs(est[k] - exact[k]) <= 0.1 * exact[k] for k in big)
