@@ -48,6 +48,14 @@ def materialize_graph(edges: DataFrame, vertices: DataFrame, state_dir: str) ->
     return spark.read.parquet(f"{state_dir}/edges"), spark.read.parquet(f"{state_dir}/vertices")
 
 
+#: Columns of a written round (``prev`` is absent, so null, in the start state).
+STATE_DDL = "set_id int, node bigint, deg bigint, t double, prev double, rank double"
+
+
+def _read_round(spark: SparkSession, state_dir: str, k: int) -> DataFrame:
+    return spark.read.schema(STATE_DDL).parquet(_round_path(state_dir, k))
+
+
 def _round_path(state_dir: str, k: int) -> str:
     return f"{state_dir}/round-{k:05d}"
 
@@ -170,9 +178,12 @@ def run_rounds(
     cols = ["set_id", "node", "deg", "t", "rank"]
     done = last_completed_round(spark, state_dir, rounds)
     if done is None:
-        start.select(*cols).write.parquet(_round_path(state_dir, 0))
+        start.select(
+            F.col("set_id").cast("int"), F.col("node").cast("long"), F.col("deg").cast("long"),
+            F.col("t").cast("double"), F.col("rank").cast("double"),
+        ).write.parquet(_round_path(state_dir, 0))
         done = 0
-    state = spark.read.parquet(_round_path(state_dir, done))
+    state = _read_round(spark, state_dir, done)
     if on_round is not None and done == 0:
         on_round(0, state)
     dang = dead_end_rank(state)
@@ -193,7 +204,7 @@ def run_rounds(
             nxt.observe(seen, *metrics).write.parquet(_round_path(state_dir, k))
             got = seen.get
             dang = {s: float(got.get(f"dang_{i}") or 0.0) for i, s in enumerate(set_ids)}
-            state = spark.read.parquet(_round_path(state_dir, k))
+            state = _read_round(spark, state_dir, k)
             if on_round is not None:
                 on_round(k, state)
             change = got.get("change")
