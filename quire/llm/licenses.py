@@ -82,8 +82,8 @@ FAMILIES = (
 WORDINGS = (
     (1.0, r"spdx license identifier {name}(?: (?:only|or later))?"),
     (0.95, r"licen[sc]ed (?:to you )?under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[sc]e)?(?: version [1-4](?: [0-9])?)?"),
-    (0.95, r"(?:released|distributed|available|published|shared) under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[sc]e)?"),
-    (0.9, r"(?:subject to|under) the (?:terms of the )?{name} licen[sc]e"),
+    (0.95, r"(?:released|distributed|available|published|shared) under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[sc]e)?(?: version [1-4](?: [0-9])?)?"),
+    (0.9, r"(?:subject to|under) the (?:terms of the )?{name} licen[sc]e(?: version [1-4](?: [0-9])?)?"),
     (0.8, r"{name} licen[sc]e(?: version [1-4](?: [0-9])?)?"),
     (0.8, r"licen[sc]e {name}"),
 )

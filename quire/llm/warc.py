@@ -137,7 +137,9 @@ class WarcReader(DataSourceReader):
     def _fits(self, row: dict) -> bool:
         return all(row[c] is not None if values is None else row[c] in values for c, values in self.wanted)
 
-    def read(self, partition: WarcFile) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: WarcFile | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # no files
+            return
         store, _ = fs.FileSystem.from_uri(self.path)
         rows: list[dict] = []
         held = 0
