@@ -1,9 +1,9 @@
 """Global positions and seeded orders without funnelling rows through one task.
 
-``with_positions`` numbers the rows of a globally sorted DataFrame 1..n: the sort is range
-partitioned, each partition is counted, and a row's position is the number of rows in
-earlier partitions plus its index in its own.  Only one count per partition reaches the
-driver-side plan, so the cost is one sort plus one small aggregate, at any size.
+``with_positions`` numbers the rows of a globally sorted DataFrame 1..n: a row's position is
+the number of rows in earlier partitions plus its index in its own.  The sorted rows are
+written once to the checkpoint folder and both numbers come from what was written, because a
+sort that is planned twice may cut its ranges differently.
 """
 
 from __future__ import annotations
@@ -11,17 +11,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.session import scratch_path
+
 _LOCAL_BITS = 33
 
 
+def _sorted_once(df: DataFrame, order: list[Column]) -> DataFrame:
+    """The written rows of ``df`` in ``order``, with ``_rid`` (ascending) and ``_part``."""
+    path = scratch_path(df.sparkSession, "sorted")
+    df.sort(*order).withColumn("_rid", F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path).withColumn("_part", F.shiftright("_rid", _LOCAL_BITS))
+
+
 def with_positions(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Add a 1-based ``name`` column giving each row's rank in ``order``.
 
     Rows equal on every sort key get consecutive positions in unspecified order; every
     position from 1 to the row count occurs exactly once.
     """
-    tagged = df.sort(*order).withColumn("_rid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_rid", _LOCAL_BITS))
+    tagged = _sorted_once(df, order)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # one row per partition: a bounded table, safe to number in a single window
     offsets = sizes.select(
@@ -49,8 +57,7 @@ def running_sums(df: DataFrame, order: list[Column], cols: list[str]) -> DataFra
     Partition totals are added as offsets, and the running sum inside a partition is a
     window over that partition alone, so no step gathers all rows in one task.
     """
-    tagged = df.sort(*order).withColumn("_rid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_rid", _LOCAL_BITS))
+    tagged = _sorted_once(df, order)
     totals = tagged.groupBy("_part").agg(*[F.sum(c).alias(c) for c in cols])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", *[F.sum(c).over(before).alias(f"_off_{c}") for c in cols])

@@ -20,32 +20,52 @@ shuffles only per-node rows, never the edges.
 
 from __future__ import annotations
 
+import hashlib
 from typing import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators.joins import sized_broadcast
-from quire.session import path_exists, scratch_path
+from quire.operators.joins import DEFAULT_BROADCAST_ROWS, sized_broadcast
+from quire.session import finished_step, scratch_path, write_step
 
 DAMPING = 0.85
 
 #: Target number of edges held by one partition of the persisted edge table.
 EDGES_PER_PARTITION = 4_000_000
 
-#: Most source sets ranked in one run; each set's dead-end rank is one observed metric.
-MAX_OBSERVED_SETS = 1_000
-
 
 def materialize_graph(edges: DataFrame, vertices: DataFrame, state_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write ``edges(src, dst)`` and ``vertices(node, deg)`` once under ``state_dir`` (kept
-    for a resumed run) and read them back, so later steps never re-derive the graph."""
+    for a resumed run) and read them back, so later steps never re-derive the graph.
+
+    Raises ``ValueError`` if the folder holds another graph.
+    """
     spark = edges.sparkSession
+    read = []
     for name, df, cols in (("edges", edges, ["src", "dst"]), ("vertices", vertices, ["node", "deg"])):
-        if not path_exists(spark, f"{state_dir}/{name}/_SUCCESS"):
-            df.select(*cols).write.parquet(f"{state_dir}/{name}")
-    return spark.read.parquet(f"{state_dir}/edges"), spark.read.parquet(f"{state_dir}/vertices")
+        written = finished_step(spark, f"{state_dir}/{name}")
+        if written is None:
+            written = write_step(df.select(*cols), f"{state_dir}/{name}")
+        elif _fingerprint(df, cols) != _fingerprint(spark.read.parquet(written), cols):
+            raise ValueError(f"{state_dir} holds the ranks of another graph; use a new state folder")
+        read.append(spark.read.parquet(written))
+    return read[0], read[1]
+
+
+def _fingerprint(df: DataFrame, cols: list[str]) -> tuple:
+    """Row count and order-free checksum of the given columns."""
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))).first())
+
+
+def keep_settings(spark: SparkSession, state_dir: str, settings: str) -> None:
+    """Note the settings of a run in its state folder; refuse a folder with other settings."""
+    written = finished_step(spark, f"{state_dir}/settings")
+    if written is None:
+        write_step(spark.createDataFrame([(settings,)], "settings string"), f"{state_dir}/settings")
+    elif (before := spark.read.parquet(written).first()[0]) != settings:
+        raise ValueError(f"{state_dir} holds a run with {before}, not {settings}; use a new state folder")
 
 
 #: Columns of a written round (``prev`` is absent, so null, in the start state).
@@ -53,7 +73,7 @@ STATE_DDL = "set_id int, node bigint, deg bigint, t double, prev double, rank do
 
 
 def _read_round(spark: SparkSession, state_dir: str, k: int) -> DataFrame:
-    return spark.read.schema(STATE_DDL).parquet(_round_path(state_dir, k))
+    return spark.read.schema(STATE_DDL).parquet(finished_step(spark, _round_path(state_dir, k)))
 
 
 def _round_path(state_dir: str, k: int) -> str:
@@ -63,7 +83,7 @@ def _round_path(state_dir: str, k: int) -> str:
 def last_completed_round(spark: SparkSession, state_dir: str, limit: int) -> int | None:
     """Highest round ``<= limit`` whose state was completely written, if any."""
     for k in range(limit, -1, -1):
-        if path_exists(spark, f"{_round_path(state_dir, k)}/_SUCCESS"):
+        if finished_step(spark, _round_path(state_dir, k)):
             return k
     return None
 
@@ -81,12 +101,8 @@ class Edges:
         spark = edges.sparkSession
         e = edges.select("src", "dst")
         total = e.count()
-        # about EDGES_PER_PARTITION edges per partition, at least one per core, at most
-        # the session's shuffle partitions
-        n = partitions or min(
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-            max(spark.sparkContext.defaultParallelism, -(-total // EDGES_PER_PARTITION)),
-        )
+        # about EDGES_PER_PARTITION edges per partition, at least one partition per core
+        n = partitions or max(spark.sparkContext.defaultParallelism, -(-total // EDGES_PER_PARTITION))
         per_task = max(1, -(-total // n))
         # at most n nodes can exceed the per-task share of all edges
         hot = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).where(F.col("deg") > per_task).collect()
@@ -94,28 +110,28 @@ class Edges:
         if self.salts:
             m = F.create_map(*[x for k, v in self.salts.items() for x in (F.lit(k), F.lit(v))])
             count = F.coalesce(F.element_at(m, F.col("src")), F.lit(1))
-            salt = F.pmod(F.xxhash64("dst"), count).cast("int")
+            e = e.withColumn("_salt", F.pmod(F.xxhash64("dst"), count).cast("int"))
             self._salt_count = count
-        else:
-            salt = F.lit(0)
-        self.df = e.withColumn("_salt", salt).repartition(n, "src", "_salt").persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        # a constant salt would be dropped from the join's keys and the edges dealt again each round
+        self.keys = ["src", "_salt"] if self.salts else ["src"]
+        self.df = e.repartition(n, *self.keys).persist(StorageLevel.MEMORY_AND_DISK)
+        # how the edges are dealt is known to the planner only once they are there
+        self.df.count()
 
     def salted(self, shares: DataFrame) -> DataFrame:
         """``shares(src, ...)`` with one row per salt of its source."""
         if not self.salts:
-            return shares.withColumn("_salt", F.lit(0))
+            return shares
         return shares.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salt_count - 1)))
 
     def unpersist(self) -> None:
         self.df.unpersist()
 
 
-def rank_round(edges: Edges, state: DataFrame, damping: float, dang: dict[int, float]) -> DataFrame:
+def rank_round(edges: Edges, state: DataFrame, damping: float, dang: float | DataFrame) -> DataFrame:
     """One round over ``state``; returns the next state with ``prev`` holding the old rank.
 
-    ``dang`` is the dead-end rank of each set in ``state``.  Contributions and the state
+    ``dang`` is the dead-end rank of the only set, or a table ``(set_id, dead)``.  Contributions and the state
     rows meet in one aggregation (a union grouped by set and node) instead of an
     aggregation followed by a join, so a round has a single shuffle of per-node rows.
     """
@@ -123,7 +139,7 @@ def rank_round(edges: Edges, state: DataFrame, damping: float, dang: dict[int, f
         "set_id", F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("share")
     )
     none_l, none_d = F.lit(None).cast("long"), F.lit(None).cast("double")
-    sent = edges.df.join(edges.salted(shares), ["src", "_salt"]).select(
+    sent = edges.df.join(edges.salted(shares), edges.keys).select(
         "set_id", F.col("dst").alias("node"), F.col("share").alias("c"),
         none_l.alias("deg"), none_d.alias("t"), none_d.alias("prev"),
     )
@@ -132,24 +148,19 @@ def rank_round(edges: Edges, state: DataFrame, damping: float, dang: dict[int, f
         F.sum("c").alias("inflow"), F.max("deg").alias("deg"), F.max("t").alias("t"), F.max("prev").alias("prev")
     ).where(F.col("deg").isNotNull())
     d = float(damping)
-    if len(dang) == 1:
-        dead = F.lit(float(next(iter(dang.values()))))
+    if isinstance(dang, DataFrame):
+        met, dead = met.join(dang, "set_id"), F.col("dead")
     else:
-        dead = F.coalesce(
-            F.element_at(F.create_map(*[x for k, v in dang.items() for x in (F.lit(k), F.lit(float(v)))]),
-                         F.col("set_id")),
-            F.lit(0.0),
-        )
+        dead = F.lit(float(dang))
     rank = F.lit(d) * F.col("inflow") + (F.lit(1.0 - d) + F.lit(d) * dead) * F.col("t")
     return met.select("set_id", "node", "deg", "t", "prev", rank.alias("rank"))
 
 
-def dead_end_rank(state: DataFrame) -> dict[int, float]:
-    """Rank held by dead ends, per set (one small row per set reaches the driver)."""
-    rows = state.groupBy("set_id").agg(
-        F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("d")
-    ).collect()
-    return {int(r["set_id"]): float(r["d"] or 0.0) for r in rows}
+def dead_end_rank(state: DataFrame) -> DataFrame:
+    """``(set_id, dead)``: the rank that each set's dead ends hold."""
+    return state.groupBy("set_id").agg(
+        F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("dead")
+    )
 
 
 def run_rounds(
@@ -161,49 +172,52 @@ def run_rounds(
     state_dir: str | None = None,
     until: float | None = None,
     on_round: Callable[[int, DataFrame], None] | None = None,
+    partitions: int | None = None,
 ) -> tuple[DataFrame, int]:
     """Run up to ``rounds`` rounds from ``start``; returns the final state and rounds run.
 
     ``set_ids`` lists the sets of the state (default: the single set 0).  With ``until``
     set, stops after the first round whose total change (sum of ``|rank' - rank|`` over
-    all rows) is below it.  The change and each set's dead-end rank are observed while the
-    round is written, so a round is one Spark job.  ``on_round(k, state)`` sees the state
+    all rows) is below it.  The change and, with a single set, its dead-end rank are observed
+    while the round is written, so a round is one Spark job.  ``on_round(k, state)`` sees the state
     after each round, and ``on_round(0, start)`` the start.
     """
     spark = start.sparkSession
     set_ids = sorted(set_ids or [0])
-    if len(set_ids) > MAX_OBSERVED_SETS:
-        raise ValueError(f"at most {MAX_OBSERVED_SETS} source sets per run; split the sets")
     state_dir = state_dir or scratch_path(spark, "ranks")
+    sets = hashlib.sha256(",".join(map(str, set_ids)).encode()).hexdigest()[:12]
+    keep_settings(spark, state_dir, f"damping {float(damping)} and source sets {sets}")
     cols = ["set_id", "node", "deg", "t", "rank"]
     done = last_completed_round(spark, state_dir, rounds)
     if done is None:
-        start.select(
+        typed = start.select(
             F.col("set_id").cast("int"), F.col("node").cast("long"), F.col("deg").cast("long"),
             F.col("t").cast("double"), F.col("rank").cast("double"),
-        ).write.parquet(_round_path(state_dir, 0))
+        )
+        write_step(typed, _round_path(state_dir, 0))
         done = 0
     state = _read_round(spark, state_dir, done)
     if on_round is not None and done == 0:
         on_round(0, state)
-    dang = dead_end_rank(state)
-    dang = {s: dang.get(s, 0.0) for s in set_ids}
-    e = Edges(edges)
+    single = len(set_ids) == 1
+    few = len(set_ids) <= DEFAULT_BROADCAST_ROWS
+    held = dead_end_rank(state).first()["dead"] if single else None
+    e = Edges(edges, partitions)
     k = done
     try:
         while k < rounds:
-            nxt = rank_round(e, state.select(*cols), damping, dang)
+            dead = dead_end_rank(state)
+            nxt = rank_round(e, state.select(*cols), damping, held if single else F.broadcast(dead) if few else dead)
             k += 1
             seen = Observation(f"round-{k}")
-            metrics = [
-                F.sum(F.when((F.col("set_id") == F.lit(s)) & (F.col("deg") == 0), F.col("rank"))
-                      .otherwise(F.lit(0.0))).alias(f"dang_{i}")
-                for i, s in enumerate(set_ids)
-            ]
-            metrics.append(F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("change"))
-            nxt.observe(seen, *metrics).write.parquet(_round_path(state_dir, k))
+            nxt = nxt.observe(
+                seen,
+                F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("dead"),
+                F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("change"),
+            )
+            write_step(nxt, _round_path(state_dir, k))
             got = seen.get
-            dang = {s: float(got.get(f"dang_{i}") or 0.0) for i, s in enumerate(set_ids)}
+            held = got.get("dead") or 0.0
             state = _read_round(spark, state_dir, k)
             if on_round is not None:
                 on_round(k, state)
@@ -281,9 +295,9 @@ def run_drop_unreached(
     state_dir = state_dir or scratch_path(spark, "ranks-unreached")
     done = last_completed_round(spark, state_dir, rounds)
     if done is None:
-        teleport.select("node", F.col("t").alias("rank")).write.parquet(_round_path(state_dir, 0))
+        write_step(teleport.select("node", F.col("t").alias("rank")), _round_path(state_dir, 0))
         done = 0
-    state = spark.read.parquet(_round_path(state_dir, done))
+    state = spark.read.parquet(finished_step(spark, _round_path(state_dir, done)))
     e = Edges(edges)
     deg = vertices.select("node", "deg")
     tele = sized_broadcast(teleport.select("node", "t"))
@@ -296,7 +310,7 @@ def run_drop_unreached(
             )
             # a single number per round
             dang = ranked.where(F.col("deg") == 0).agg(F.sum("rank")).first()[0] or 0.0
-            inflow = e.df.join(e.salted(shares), ["src", "_salt"]).groupBy(F.col("dst").alias("node")).agg(
+            inflow = e.df.join(e.salted(shares), e.keys).groupBy(F.col("dst").alias("node")).agg(
                 F.sum("share").alias("inflow")
             )
             nxt = inflow.join(tele, "node", "left").select(
@@ -304,8 +318,7 @@ def run_drop_unreached(
                 (F.lit(d) * F.col("inflow")
                  + F.lit((1.0 - d) + d * dang) * F.coalesce(F.col("t"), F.lit(0.0))).alias("rank"),
             )
-            nxt.write.parquet(_round_path(state_dir, k))
-            state = spark.read.parquet(_round_path(state_dir, k))
+            state = spark.read.parquet(write_step(nxt, _round_path(state_dir, k)))
     finally:
         e.unpersist()
     return state

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from quire.session import path_exists, scratch_path
+from quire.session import finished_step, scratch_path, write_step
 
 RATE = 0.002
 BLOCK_ROWS = 500_000
@@ -88,18 +88,14 @@ def train_one_pass(
         (F.col("label") == F.lit(positive)).cast("int").alias("_y"),
         F.coalesce(F.col("features"), F.array().cast("array<bigint>")).alias("features"),
     )
-    blocks_path = f"{state_dir}/blocks"
-    if not path_exists(spark, f"{blocks_path}/_SUCCESS"):
+    blocks_path = finished_step(spark, f"{state_dir}/blocks")
+    if blocks_path is None:
         n = ex.count()
         if n == 0:
             return spark.createDataFrame([], WEIGHTS)
         parts = max(1, math.ceil(n / block_rows))
-        (
-            ex.repartitionByRange(parts, "_shard", *order_names)
-            .withColumn("_block", F.spark_partition_id())
-            .write.partitionBy("_block")
-            .parquet(blocks_path)
-        )
+        dealt = ex.repartitionByRange(parts, "_shard", *order_names).withColumn("_block", F.spark_partition_id())
+        blocks_path = write_step(dealt, f"{state_dir}/blocks", ["_block"])
     blocks = spark.read.parquet(blocks_path)
     # one row per shard
     spans = blocks.groupBy("_shard").agg(F.min("_block").alias("a"), F.max("_block").alias("b")).collect()
@@ -109,8 +105,8 @@ def train_one_pass(
     weights = spark.createDataFrame([], WEIGHTS)
     first = 0
     for r in range(rounds - 1, -1, -1):
-        if path_exists(spark, f"{state_dir}/weights-{r:06d}/_SUCCESS"):
-            weights, first = spark.read.parquet(f"{state_dir}/weights-{r:06d}"), r + 1
+        if written := finished_step(spark, f"{state_dir}/weights-{r:06d}"):
+            weights, first = spark.read.parquet(written), r + 1
             break
     for r in range(first, rounds):
         pairs = [(s, a + r) for s, (a, b) in spans.items() if a + r <= b]
@@ -131,9 +127,7 @@ def train_one_pass(
         # the fitted rows are exactly the block's features, so the old weights of those
         # features are dropped by key and the Python fit runs once
         merged = weights.join(used, ["shard", "feature"], "left_anti").unionByName(fitted)
-        path = f"{state_dir}/weights-{r:06d}"
-        merged.write.parquet(path)
-        weights = spark.read.parquet(path)
+        weights = spark.read.parquet(write_step(merged, f"{state_dir}/weights-{r:06d}"))
     return weights
 
 

@@ -134,9 +134,11 @@ def example_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score of every distinct parsed example under every model."""
     models, ids = _models(spark, root)
     ex = parse_examples(_lines(spark, root)).distinct()
-    s = scoring.model_scores(scoring.with_row_ids(ex), models, ids, ["doc_id", "label", "features"])
+    # the size is kept, not the array, which would otherwise be copied to each of its features
+    sized = scoring.with_row_ids(ex).withColumn("n_features", F.size("features").cast("int"))
+    s = scoring.model_scores(sized, models, ids, ["doc_id", "label", "n_features"])
     stacked = s.select(
-        "doc_id", "label", F.size("features").cast("int").alias("n_features"),
+        "doc_id", "label", "n_features",
         F.explode(F.array(*[F.struct(F.lit(i).alias("model_id"), F.col(f"s_{i}").alias("score")) for i in ids]))
         .alias("_m"),
     )

@@ -49,13 +49,16 @@ def new_feed_rows(base: DataFrame, feed: DataFrame) -> DataFrame:
     """Distinct valid feed rows (as order lines, loaded at midnight of the file's day)
     that ``base`` does not already hold in all columns but ``l_loaded_at``.
 
-    Only the base rows of orders named in the feed take part in the comparison, so the
+    Only the base rows of lines named in the feed take part in the comparison, so the
     large table is filtered before any shuffle.
     """
     rows = feed_rows(feed, keep=["feed_file"]).withColumn("l_loaded_at", feed_day(F.col("feed_file")))
     rows = rows.groupBy(*FEED_COLUMNS).agg(F.min("l_loaded_at").alias("l_loaded_at"))
-    keys = sized_broadcast(rows.select("l_orderkey").distinct())
-    present = base.select(*FEED_COLUMNS).join(keys, "l_orderkey", "left_semi")
+    staged = scratch_path(feed.sparkSession, "feed-rows")
+    rows.write.parquet(staged)
+    rows = feed.sparkSession.read.parquet(staged)
+    line = ["l_orderkey", "l_linenumber"]
+    present = base.select(*FEED_COLUMNS).join(sized_broadcast(rows.select(*line).distinct()), line, "left_semi")
     cond = [rows[c].eqNullSafe(present[c]) for c in FEED_COLUMNS]
     return rows.join(present, cond, "left_anti").select(*ORDER_LINE_COLUMNS)
 

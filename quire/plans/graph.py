@@ -32,13 +32,14 @@ def _graph(spark: SparkSession, root: str):
 
 def pagerank_ranks(edges: DataFrame, vertices: DataFrame, rounds: int = ROUNDS,
                    damping: float = ranking.DAMPING, state_dir: str | None = None,
-                   on_round=None, until: float | None = None) -> tuple[DataFrame, int]:
+                   on_round=None, until: float | None = None,
+                   partitions: int | None = None) -> tuple[DataFrame, int]:
     """``(node, rank)`` after PageRank rounds with uniform teleport over ``vertices``."""
     state_dir = state_dir or scratch_path(edges.sparkSession, "pagerank")
     edges, vertices = ranking.materialize_graph(edges, vertices, state_dir)
     state, k = ranking.run_rounds(
         edges, ranking.uniform_start(vertices), rounds, damping,
-        state_dir=state_dir, until=until, on_round=on_round,
+        state_dir=state_dir, until=until, on_round=on_round, partitions=partitions,
     )
     return state.select("node", "rank"), k
 
@@ -144,14 +145,16 @@ def rank_contributions_first_round(spark: SparkSession, root: str) -> DataFrame:
 
 def pagerank(spark: SparkSession, root: str, rounds: int = ROUNDS, damping: float = ranking.DAMPING,
              state_dir: str | None = None, output: str | None = None,
-             mode: str = "errorifexists") -> DataFrame:
+             mode: str = "errorifexists", partitions: int | None = None) -> DataFrame:
     """PageRank of every head after ``rounds`` rounds.
 
+    ``partitions`` is the number of parts that the links are kept in (default: by their
+    number).
     ``state_dir`` keeps each round; rerunning with the same folder resumes after the last
     completed round.  With ``output``, all ``(node,rank)`` lines are written there.
     """
     edges, vertices = _graph(spark, root)
-    ranks, _ = pagerank_ranks(edges, vertices, rounds, damping, state_dir)
+    ranks, _ = pagerank_ranks(edges, vertices, rounds, damping, state_dir, partitions=partitions)
     if output is not None:
         write_lines(ranks.select(tuple_line(F.col("node"), F.col("rank"))), output, mode)
     return ranks

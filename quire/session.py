@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,3 +44,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
+
+
+def finished_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """Completely written folders that match ``pattern`` (a Hadoop glob), in order."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(status.getPath().getParent()) for status in fs.globStatus(marks) or [])
+
+
+def finished_step(spark: SparkSession, path: str) -> str | None:
+    """The folder of a step that was completely written under ``path``, if there is one.
+
+    Each attempt at a step has a folder of its own, so what a stopped run left half-written
+    is never read and never in the way.
+    """
+    found = finished_attempts(spark, f"{path}/*")
+    return found[0] if found else None
+
+
+def write_step(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new attempt at the step ``path``; returns the attempt's folder."""
+    attempt = f"{path}/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(attempt, partitionBy=partition_by)
+    return attempt

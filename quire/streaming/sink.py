@@ -1,7 +1,7 @@
 """An exactly-once, append-only sink for ``foreachBatch``.
 
 Every micro-batch writes each of its outputs to a new folder named with the batch id and
-a fresh token, then records the batch as committed by writing ``_commits/<batch id>``.
+a fresh token, then records the batch as committed by writing ``_commits/<batch id>/<token>``.
 A batch replayed after a restart finds its commit and writes nothing; a batch that
 failed half-way left only uncommitted folders, which readers ignore.  Nothing is ever
 deleted or overwritten.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quire.session import path_exists
+from quire.session import finished_attempts, finished_step
 
 
 class CommittedBatches:
@@ -31,34 +31,26 @@ class CommittedBatches:
         """Write ``outputs`` (name -> rows) for ``batch_id`` unless already committed."""
         first = next(iter(outputs.values()))
         spark = first.sparkSession
-        if path_exists(spark, f"{self._commit_path(batch_id)}/_SUCCESS"):
+        if finished_step(spark, self._commit_path(batch_id)):
             return
         token = uuid.uuid4().hex
         for name, df in outputs.items():
             df.write.parquet(f"{self.path}/{name}/batch-{batch_id:012d}-{token}")
         spark.createDataFrame([(batch_id, token)], "batch_id long, token string").coalesce(1).write.json(
-            self._commit_path(batch_id)
+            f"{self._commit_path(batch_id)}/{token}"
         )
 
     def committed(self, spark: SparkSession) -> list[tuple[int, str]]:
-        """``(batch_id, token)`` of every committed batch (one small row per batch)."""
-        if not path_exists(spark, f"{self.path}/_commits"):
-            return []
-        rows = (
-            spark.read.schema("batch_id long, token string")
-            .option("recursiveFileLookup", "true")
-            .json(f"{self.path}/_commits")
-            .collect()
-        )
-        return sorted((int(r["batch_id"]), r["token"]) for r in rows)
+        """``(batch_id, token)`` of every committed batch, from one listing of the commits."""
+        first: dict[int, str] = {}
+        for folder in finished_attempts(spark, f"{self.path}/_commits/*/*"):
+            batch, token = folder.rsplit("/", 2)[1:]
+            first.setdefault(int(batch), token)
+        return sorted(first.items())
 
     def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
         """All committed rows of output ``name``, with their ``_batch`` id."""
-        paths = [
-            f"{self.path}/{name}/batch-{b:012d}-{t}"
-            for b, t in self.committed(spark)
-            if path_exists(spark, f"{self.path}/{name}/batch-{b:012d}-{t}/_SUCCESS")
-        ]
+        paths = [f"{self.path}/{name}/batch-{b:012d}-{t}" for b, t in self.committed(spark)]
         if not paths:
             return spark.createDataFrame([], schema).withColumn("_batch", F.lit(None).cast("long"))
         df = spark.read.schema(schema).parquet(*paths)
