@@ -30,7 +30,7 @@ CAPACITY = 4096
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
-_PIECE = "struct<piece: int, start: long, length: long, ids: binary, ids_crc32: long>"
+_COLUMNS = ["doc_id", "piece", "start", "length", "ids", "ids_crc32"]
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarray:
@@ -112,28 +112,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     need them; ``ids_crc32`` is the checksum of the same ids in 32 bits.
     """
 
-    @F.arrow_udf(f"array<{_PIECE}>")
-    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        end = np.array([end_id], dtype="<u4").tobytes()
-        own = encoder(tokenizer)
-        fields = [("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
-                  ("ids_crc32", pa.int64())]
-        for texts in batches:
-            columns: list[list] = [[] for _ in fields]
-            bounds = [0]
-            for ids in own.encode(texts.to_pylist()):
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end, own = np.array([end_id], dtype="<u4").tobytes(), encoder(tokenizer)
+        for batch in batches:
+            columns: list[list] = [[] for _ in range(6)]
+            for doc, ids in zip(batch.column(0).to_pylist(), own.encode(batch.column(1).to_pylist())):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     narrow = np.frombuffer(part, dtype="<u4").astype(f"<u{own.width}").tobytes()
-                    for column, value in zip(columns, (piece, at // 4, len(part) // 4, narrow, zlib.crc32(part))):
+                    for column, value in zip(columns, (doc, piece, at // 4, len(part) // 4, narrow, zlib.crc32(part))):
                         column.append(value)
-                bounds.append(len(columns[0]))
-            pieces = pa.StructArray.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, fields)],
-                                                names=[n for n, _ in fields])
-            yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pieces)
+            kinds = [batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=_COLUMNS)
 
-    return docs.select(F.col(key).alias("doc_id"), F.explode(of(text)).alias("p")).select("doc_id", "p.*")
+    kind = docs.schema[key].dataType.simpleString()
+    schema = f"doc_id {kind}, piece int, start bigint, length bigint, ids binary, ids_crc32 bigint"
+    return docs.select(key, text).mapInArrow(pieces, schema)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

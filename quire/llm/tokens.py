@@ -17,8 +17,8 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words that a worker remembers before it starts afresh.
-CACHED_WORDS = 800_000
+#: Distinct words that a worker remembers.
+CACHED_WORDS = 400_000
 
 #: Characters whose words are held at once.
 _CHUNK = 2_000_000
@@ -35,10 +35,19 @@ _RULES = {
     ),
     "Split": re.compile(f"{_ENDINGS}|[{_LETTERS}]+|[{_NUMBERS}]|[^{_BLANKS}{_LETTERS}{_NUMBERS}]+"),
 }
-_OTHER = re.compile("[^\x00-\xff]|<\\|")
 _PLAIN = re.compile(f" ?[{_LETTERS}]+")
 
 
+def _is_latin(text: str) -> bool:
+    """Whether a text has Latin-1 characters only and cannot hold a special token."""
+    if "<|" in text:
+        return False
+    try:
+        return text.isascii() or text.encode("latin-1") is not None
+    except UnicodeEncodeError:
+        return False
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one named by ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -54,6 +63,8 @@ class Encoder:
         self.lower = kind == "Sequence"
         self.rule = _RULES["Split" if self.lower else "ByteLevel"]
         self.known: dict[str, bytes] = {}
+        #: Known words that only one stretch of text has had so far.
+        self.once: set[str] = set()
         (self.between,) = self._whole(["0"])[0]
         #: Bytes that hold any id of the vocabulary.
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
@@ -86,14 +97,21 @@ class Encoder:
         yield from self._encode(some)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        cut = [None if _OTHER.search(t) else self.rule.findall(t.lower() if self.lower else t) for t in texts]
+        cut = [self.rule.findall(t.lower() if self.lower else t) if _is_latin(t) else None for t in texts]
         needed = set().union(*(w for w in cut if w))
         fresh = needed.difference(self.known)
+        self.once -= needed
         if fresh:
+            if len(self.known) + len(fresh) > CACHED_WORDS:
+                # words that came back are worth keeping, the others go
+                for word in self.once:
+                    del self.known[word]
+                self.once.clear()
             if len(self.known) + len(fresh) > CACHED_WORDS:
                 self.known.clear()
                 fresh = needed
             self._learn(fresh)
+            self.once |= fresh
         get = self.known.__getitem__
         return [
             np.array(self._whole([t])[0], dtype="<u4").tobytes() if words is None else b"".join(map(get, words))
