@@ -8,10 +8,12 @@ target that heads no line is lost.  See :mod:`quire.operators.ranking` for the r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.operators import ranking
+from quire.operators.components import connected_components
+from quire.operators.joins import hot_keys, split_join
 from quire.session import scratch_path
 from quire.sources import links
 from quire.sources.tables import read_parquet_table
@@ -139,6 +141,22 @@ def rank_contributions_first_round(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def link_components(spark: SparkSession, root: str) -> DataFrame:
+    """The island of every node, named by its smallest node, and the island's size.
+
+    Links count in both directions; targets that head no line are nodes too.
+    """
+    edges, vertices = _graph(spark, root)
+    alone = vertices.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    path = scratch_path(spark, "islands")
+    connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(alone)).write.parquet(path)
+    nodes = spark.read.parquet(path)
+    sizes = nodes.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return split_join(nodes, sizes, "component", "node", hot_keys(sizes, "component", "size")).select(
+        "node", "component", "size"
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # ranking
 
@@ -241,6 +259,23 @@ def personalized_pagerank_all_sets(spark: SparkSession, root: str, rounds: int =
     return ranks.select(F.col("set_id").cast("int").alias("set_id"), "node", "rank")
 
 
+def link_suggestions_by_set(spark: SparkSession, root: str, k: int = TOP, rounds: int = ROUNDS,
+                            damping: float = ranking.DAMPING) -> DataFrame:
+    """Per accepted source set, the ``k`` closest heads that none of its sources links to.
+
+    Closeness is the personalized rank, compared after rounding to 12 decimals.
+    """
+    edges, _ = _graph(spark, root)
+    seeds = read_parquet_table(spark, root, "seed_nodes").select("set_id", "node").distinct()
+    linked = edges.join(seeds.withColumnRenamed("node", "src"), "src").select("set_id", F.col("dst").alias("node"))
+    known = seeds.unionByName(linked).distinct()
+    ranks = personalized_pagerank_all_sets(spark, root, rounds, damping).where(F.col("rank") > 0)
+    best = Window.partitionBy("set_id").orderBy(F.desc(F.round("rank", 12)), F.asc("node"))
+    return ranks.join(known, ["set_id", "node"], "left_anti").withColumn("pos", F.row_number().over(best)).where(
+        F.col("pos") <= k
+    ).select("set_id", "pos", "node", "rank")
+
+
 def pagerank_random_walk_estimate(spark: SparkSession, root: str, walkers: int = 128,
                                   damping: float = ranking.DAMPING, seed: int = 0) -> DataFrame:
     """PageRank estimated from ``walkers`` simulated random walks per head.

@@ -7,8 +7,8 @@ lazy DataFrame.  Jobs that produce a report also accept ``output`` to write the
 Plan shape, for large inputs:
 
 * date and name filters are applied before any join;
-* the line table is joined to orders on the order key only after customers have been
-  joined to their nation, so the skewed customer key never meets the largest table;
+* counts and revenue per nation are summed per order, then per customer, before customers
+  are looked up, so neither the line table nor a customer with many orders meets that join;
 * measures are aggregated per order before a join wherever the result is per order or
   coarser, so a join sees one row per order instead of one per line;
 * only the countries table is hinted for broadcast (after a size check); other
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions.dates import date_kind, day_of, month_of
@@ -93,6 +93,20 @@ def link_lines_to_nation(lines: DataFrame, heads: DataFrame, customers: DataFram
     return lines.join(order_nation, F.col("l_orderkey") == F.col("o_orderkey")).drop("o_orderkey")
 
 
+def sums_by_nation(per_order: DataFrame, heads: DataFrame, customers: DataFrame, countries: DataFrame,
+                   sums: list[str], also: tuple[str, ...] = ()) -> DataFrame:
+    """Columns ``sums`` of ``per_order(l_orderkey, ...)`` added up per customer nation and the
+    columns ``also``; orders missing any link are dropped."""
+    added = [F.sum(c).alias(c) for c in sums]
+    per_customer = per_order.join(
+        heads.select("o_orderkey", "o_custkey"), F.col("l_orderkey") == F.col("o_orderkey")
+    ).groupBy("o_custkey", *also).agg(*added)
+    nations = customer_nations(customers, countries)
+    return per_customer.join(nations, F.col("o_custkey") == F.col("c_custkey")).groupBy(
+        "n_nationkey", "n_name", *also
+    ).agg(*added)
+
+
 def _pricing_aggregate(lines: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     agg = lines.groupBy("l_returnflag", "l_linestatus").agg(
@@ -174,8 +188,8 @@ def supplier_line_share(spark: SparkSession, root: str, fmt: str = "parquet") ->
     t = _tables(spark, root, fmt)
     lines = t("order_lines")
     per = revenue_units(lines, ["l_suppkey"])
-    # the grand total is one scalar; it reaches the plan as a literal
-    total = per.agg(F.sum("_lines")).first()[0] or 0
+    # the row count comes from the files' footers and reaches the plan as a literal
+    total = lines.count()
     names = t("suppliers").select("s_suppkey", "s_name")
     out = per.join(names, F.col("l_suppkey") == F.col("s_suppkey"), "left")
     return out.select(
@@ -187,18 +201,58 @@ def supplier_line_share(spark: SparkSession, root: str, fmt: str = "parquet") ->
     )
 
 
+def supplier_skew_profile(spark: SparkSession, root: str, tops=(1, 10, 100), fmt: str = "parquet") -> DataFrame:
+    """Rows, and share of all rows, that the suppliers with the most order lines hold together.
+
+    Shows whether a join on the supplier key needs its hot keys split.  Lines without a
+    supplier key count as one more supplier; the share is null on an empty table.
+    """
+    lines = _tables(spark, root, fmt)("order_lines")
+    counts = lines.groupBy("l_suppkey").agg(F.count(F.lit(1)).alias("n"))
+    # only the largest groups reach the one-partition window
+    largest = counts.orderBy(F.desc("n")).limit(max(tops)).select(
+        "n", F.row_number().over(Window.orderBy(F.desc("n"))).alias("place")
+    )
+    held = largest.agg(*[F.sum(F.when(F.col("place") <= k, F.col("n"))).alias(f"_{k}") for k in tops])
+    rows = F.array(*[
+        F.struct(F.lit(k).alias("top"), F.coalesce(F.col(f"_{k}"), F.lit(0)).alias("lines")) for k in tops
+    ])
+    total = lines.count() or None
+    return held.select(F.inline(rows)).withColumn("share", F.col("lines") / F.lit(total).cast("double"))
+
+
+def suppliers_delaying_orders(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Suppliers that were the only late one in orders shared with other suppliers.
+
+    A line is late when it was received after the day it was committed for.  The smallest
+    and largest supplier key of an order, over all and over late lines, tell whether there
+    is more than one, so one aggregation per order is enough.
+    """
+    t = _tables(spark, root, fmt)
+    late = F.when(day_of("l_receiptdate") > day_of("l_commitdate"), F.col("l_suppkey"))
+    per_order = t("order_lines").groupBy("l_orderkey").agg(
+        F.min("l_suppkey").alias("_first"), F.max("l_suppkey").alias("_last"),
+        F.min(late).alias("l_suppkey"), F.max(late).alias("_late"),
+    )
+    alone = per_order.where((F.col("_first") < F.col("_last")) & (F.col("l_suppkey") == F.col("_late")))
+    counts = alone.groupBy("l_suppkey").agg(F.count(F.lit(1)).alias("orders"))
+    names = t("suppliers").select("s_suppkey", "s_name")
+    return counts.join(names, F.col("l_suppkey") == F.col("s_suppkey"), "left").select("l_suppkey", "s_name", "orders")
+
+
 def current_order_lines(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """One row per (order key, line number): the latest arrival; ties by price, quantity.
 
     A single aggregation keeps the greatest ``(l_loaded_at, l_extendedprice, l_quantity,
-    ...)`` struct per key; exact repeats collapse in the map-side partial aggregate.  Rows
-    that tie on all three are told apart by their remaining columns in stored order
-    (greater first, a null below any value), so the choice is deterministic.
+    ...)`` struct per key.  Rows that tie on all three are told apart by their remaining
+    columns in stored order (greater first, a null below any value), so the choice is
+    deterministic.  Rows are dealt by their key first: nearly every key has one row, so
+    aggregating before the shuffle would sort all rows once more and merge next to none.
     """
     lines = _tables(spark, root, fmt)("order_lines")
     rank_first = ["l_loaded_at", "l_extendedprice", "l_quantity"]
     rest = [c for c in ORDER_LINE_COLUMNS if c not in rank_first + ["l_orderkey", "l_linenumber"]]
-    best = lines.groupBy("l_orderkey", "l_linenumber").agg(
+    best = lines.repartition("l_orderkey", "l_linenumber").groupBy("l_orderkey", "l_linenumber").agg(
         F.max(F.struct(*rank_first, *rest)).alias("_best")
     )
     return best.select(
@@ -208,24 +262,24 @@ def current_order_lines(spark: SparkSession, root: str, fmt: str = "parquet") ->
 
 
 def order_line_orphans(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """Lines whose order, part or supplier does not exist, with which lookups fail."""
+    """Lines whose order, part or supplier does not exist, with which lookups fail.
+
+    The keys that do not exist are found among the distinct keys.  They are few in a sound
+    table, so that the lines themselves need no shuffle to meet them.
+    """
     t = _tables(spark, root, fmt)
     lines = t("order_lines").select("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey")
-    orders = t("order_heads").select(F.col("o_orderkey").alias("_o"))
-    parts = t("parts").select(F.col("p_partkey").alias("_p"))
-    sups = t("suppliers").select(F.col("s_suppkey").alias("_s"))
-    j = (
-        lines.join(orders, F.col("l_orderkey") == F.col("_o"), "left")
-        .join(parts, F.col("l_partkey") == F.col("_p"), "left")
-        .join(sups, F.col("l_suppkey") == F.col("_s"), "left")
-    )
-    out = j.select(
-        "l_orderkey",
-        "l_linenumber",
-        F.col("_o").isNull().alias("missing_order"),
-        F.col("_p").isNull().alias("missing_part"),
-        F.col("_s").isNull().alias("missing_supplier"),
-    )
+    lookups = [("l_orderkey", "order_heads", "o_orderkey", "missing_order"),
+               ("l_partkey", "parts", "p_partkey", "missing_part"),
+               ("l_suppkey", "suppliers", "s_suppkey", "missing_supplier")]
+    j = lines
+    for key, table, own, flag in lookups:
+        used = lines.select(F.col(key).alias(own)).where(F.col(own).isNotNull()).distinct()
+        absent = used.join(t(table).select(own), own, "left_anti")
+        j = j.join(absent, F.col(key) == F.col(own), "left").withColumn(
+            flag, F.col(key).isNull() | F.col(own).isNotNull()
+        ).drop(own)
+    out = j.select("l_orderkey", "l_linenumber", *[flag for *_, flag in lookups])
     return out.where(F.col("missing_order") | F.col("missing_part") | F.col("missing_supplier"))
 
 
@@ -392,8 +446,9 @@ def shipped_parts(spark: SparkSession, root: str, day=SHIP_DAY, k: int = 20, fmt
 
 
 def _count_by_nation(lines: DataFrame, t) -> DataFrame:
-    j = link_lines_to_nation(lines.select("l_orderkey"), t("order_heads"), t("customers"), t("countries"))
-    return j.groupBy("n_nationkey", "n_name").agg(F.count(F.lit(1)).alias("count")).orderBy("n_nationkey")
+    per_order = lines.groupBy("l_orderkey").agg(F.count(F.lit(1)).alias("count"))
+    out = sums_by_nation(per_order, t("order_heads"), t("customers"), t("countries"), ["count"])
+    return out.orderBy("n_nationkey")
 
 
 def shipments_by_nation(spark: SparkSession, root: str, day=SHIP_DAY, fmt: str = "parquet",
@@ -414,29 +469,26 @@ def monthly_shipments(spark: SparkSession, root: str, names=NATIONS, fmt: str =
     """Monthly line counts for customers of the named nations, sorted by month, nation."""
     t = _tables(spark, root, fmt)
     nations = t("countries").where(F.col("n_name").isin(list(names)))
-    lines = t("order_lines").select("l_orderkey", month_of("l_shipdate").alias("month"))
-    j = link_lines_to_nation(lines, t("order_heads"), t("customers"), nations)
-    out = j.groupBy("n_nationkey", "n_name", "month").agg(F.count(F.lit(1)).alias("count"))
+    per_order = t("order_lines").groupBy("l_orderkey", month_of("l_shipdate").alias("month")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    out = sums_by_nation(per_order, t("order_heads"), t("customers"), nations, ["count"], ("month",))
     return _finish(out.orderBy("month", "n_nationkey"), output, mode)
 
 
 def monthly_revenue_by_nation(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Line count and discounted revenue per customer nation and ship month."""
     t = _tables(spark, root, fmt)
-    lines = t("order_lines").select(
-        "l_orderkey", month_of("l_shipdate").alias("month"), disc_price_units().alias("_u")
-    )
-    # collapse lines to (order, month) before the join: the join then carries one row
-    # per order and month instead of one per line
-    per_order = lines.groupBy("l_orderkey", "month").agg(
-        F.count(F.lit(1)).alias("_n"), exact_sum(F.col("_u")).alias("_u")
-    )
-    j = link_lines_to_nation(per_order, t("order_heads"), t("customers"), t("countries"))
-    out = j.groupBy("n_nationkey", "n_name", "month").agg(
-        F.sum("_n").alias("lines"), F.sum("_u").alias("_u")
+    out = monthly_units_by_nation(t("order_lines"), t("order_heads"), t("customers"), t("countries"))
+    return out.select("n_nationkey", "n_name", "month", "lines", units_to_double(F.col("_units"), 4).alias("revenue"))
+
+
+def monthly_units_by_nation(lines: DataFrame, heads: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
+    """``lines`` and exact revenue (``_units`` of 1e-4) per customer nation and ship month."""
+    per_order = lines.groupBy("l_orderkey", month_of("l_shipdate").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"), exact_sum(disc_price_units()).alias("_units")
     )
-    return out.select("n_nationkey", "n_name", "month", F.col("lines").cast("long").alias("lines"),
-                      units_to_double(F.col("_u"), 4).alias("revenue"))
+    return sums_by_nation(per_order, heads, customers, countries, ["lines", "_units"], ("month",))
 
 
 def top_customers_by_revenue(spark: SparkSession, root: str, k: int = 20, fmt: str = "parquet") -> DataFrame:

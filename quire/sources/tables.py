@@ -5,6 +5,9 @@ Text tables follow the TPC-H ``.tbl`` layout: one record per line, fields separa
 has at most one free-text column (its comment), which may itself hold ``|``; on reading,
 every field between the fixed fields before and after it is joined back into it, so a
 pipe inside a comment never shifts the other columns.
+
+Stock TPC-H tables can be read as they are (``stock-text`` and ``stock-parquet``): they have
+their own names, and their order lines lack ``l_loaded_at``, which is null then.
 """
 
 from __future__ import annotations
@@ -68,6 +71,16 @@ FREE_TEXT = {
     "order_lines": "l_comment",
 }
 
+#: Names of the order tables in stock TPC-H data.
+STOCK_NAMES = {
+    "countries": "nation",
+    "customers": "customer",
+    "parts": "part",
+    "suppliers": "supplier",
+    "order_heads": "orders",
+    "order_lines": "lineitem",
+}
+
 ORDER_LINE_COLUMNS = [f.name for f in SCHEMAS["order_lines"].fields]
 
 
@@ -84,12 +97,16 @@ def _text_field(fields: Column, index: int) -> Column:
     return F.when(value != "", value)
 
 
-def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Parse ``<root>/<name>.tbl`` (file or folder of files) into typed columns."""
-    schema = SCHEMAS[name]
+def read_text_table(spark: SparkSession, root: str, name: str, file: str | None = None,
+                    schema: StructType | None = None) -> DataFrame:
+    """Parse ``<root>/<name>.tbl`` (file or folder of files) into typed columns.
+
+    ``file`` and ``schema`` stand in for another file name and field layout.
+    """
+    schema = schema or SCHEMAS[name]
     names = [f.name for f in schema.fields]
     free = FREE_TEXT.get(name)
-    lines = spark.read.text(f"{root}/{name}.tbl").where(F.col("value") != "")
+    lines = spark.read.text(f"{root}/{file or name}.tbl").where(F.col("value") != "")
     parts = F.split(F.col("value"), r"\|", -1)
     n = F.size(parts)
     free_at = names.index(free) if free else len(names)
@@ -109,13 +126,28 @@ def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return lines.select(*cols)
 
 
+def read_stock_table(spark: SparkSession, root: str, name: str, fmt: str = "text") -> DataFrame:
+    """Read one order table from stock TPC-H files, with the columns of ``SCHEMAS[name]``."""
+    fields = SCHEMAS[name].fields
+    stock = StructType([f for f in fields if f.name != "l_loaded_at"])
+    if fmt == "text":
+        df = read_text_table(spark, root, name, STOCK_NAMES[name], stock)
+    else:
+        df = read_parquet_table(spark, root, STOCK_NAMES[name])
+    return df.select(*[
+        (F.col(f.name) if f in stock.fields else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields
+    ])
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one order table from ``root`` in ``fmt`` ("parquet" or "text")."""
+    """Read one order table from ``root`` in ``fmt``: "parquet", "text", "stock-parquet" or "stock-text"."""
     if fmt == "parquet":
         return read_parquet_table(spark, root, name)
     if fmt == "text":
         return read_text_table(spark, root, name)
-    raise ValueError(f"unknown table format {fmt!r}; use 'parquet' or 'text'")
+    if fmt in ("stock-parquet", "stock-text"):
+        return read_stock_table(spark, root, name, fmt.removeprefix("stock-"))
+    raise ValueError(f"unknown table format {fmt!r}; use 'parquet', 'text', 'stock-parquet' or 'stock-text'")
 
 
 def to_text_lines(df: DataFrame) -> DataFrame:

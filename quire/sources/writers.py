@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 
 def tuple_line(*cols: Column) -> Column:
-    """``(a,b,...)`` with each value in its plain text form and no blanks."""
-    return F.concat(F.lit("("), F.concat_ws(",", *[c.cast("string") for c in cols]), F.lit(")"))
+    """``(a,b,...)`` with each value in its plain text form and no blanks; null is ``null``."""
+    texts = [F.coalesce(c.cast("string"), F.lit("null")) for c in cols]
+    return F.concat(F.lit("("), F.concat_ws(",", *texts), F.lit(")"))
 
 
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None) -> None:

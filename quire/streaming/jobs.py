@@ -30,6 +30,7 @@ from pyspark.sql.types import (
 from quire.functions.dates import day_of, month_of
 from quire.operators.scoring import model_scores, label_of, with_row_ids
 from quire.plans.orders import customer_nations
+from quire.session import scratch_path
 from quire.sources.examples import parse_examples
 from quire.sources.feed import feed_rejects, feed_rows
 from quire.streaming.sink import CommittedBatches, latest_per_key
@@ -77,14 +78,17 @@ def monthly_shipments(lines: DataFrame, heads: DataFrame, customers: DataFrame,
                       wait: bool = True) -> StreamingQuery:
     """Running monthly line counts for customers of the named nations.
 
-    The static side (orders to customers to nations, filtered to the named nations) is
-    joined to each micro-batch of lines on the order key.
+    The nation of every order of the named nations is worked out and written once; each
+    micro-batch of lines is joined to that table on the order key.
     """
     sink = CommittedBatches(output)
     nations = countries.where(F.col("n_name").isin(list(names)))
     orders = heads.select("o_orderkey", "o_custkey").join(
         customer_nations(customers, nations), F.col("o_custkey") == F.col("c_custkey")
     ).select("o_orderkey", "n_nationkey", "n_name")
+    path = scratch_path(heads.sparkSession, "order-nations")
+    orders.write.parquet(path)
+    orders = heads.sparkSession.read.parquet(path)
     j = lines.select("l_orderkey", month_of("l_shipdate").alias("month")).join(
         orders, F.col("l_orderkey") == F.col("o_orderkey")
     )

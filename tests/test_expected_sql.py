@@ -4,13 +4,13 @@ from importlib import resources
 
 import pytest
 
-from quire.plans import classify, feed, graph, orders
+from quire.plans import classify, feed, graph, orders, revisions
 
 from .helpers import assert_same, duck
 
 SQL = {p.name[:-4]: p.read_text() for p in resources.files("quire.plans.sql").iterdir()
        if p.name.endswith(".sql")}
-MODULES = [orders, graph, classify, feed]
+MODULES = [orders, graph, classify, feed, revisions]
 
 
 def job(name):
@@ -31,7 +31,8 @@ def test_matches_expected_sql(spark, sf, name):
 ODD = ["current_order_lines", "pricing_summary_all_dates", "ship_date_quality", "order_line_orphans",
        "top_unshipped_orders", "monthly_shipments", "distinct_link_records", "link_line_rejects",
        "parse_example_lines", "parse_model_lines", "apply_ensemble_vote", "ingest_line_feed",
-       "line_feed_rejects", "supplier_line_share", "orders_with_customer_name"]
+       "line_feed_rejects", "supplier_line_share", "orders_with_customer_name", "supplier_skew_profile",
+       "suppliers_delaying_orders", "monthly_revenue_restatement"]
 
 
 @pytest.mark.parametrize("name", ODD)
