@@ -2,7 +2,9 @@
 
 Two generative models of hashed word n-grams (single words and pairs) are counted: one over
 the labelled good documents, the target, and one over all documents, the raw text.  A
-document's importance weight is the ratio of its likelihoods under the two.  Adding Gumbel
+document's importance weight is the ratio of its likelihoods under the two, taken for a text
+of ``LENGTH`` n-grams with the document's mean log ratio: summed over all n-grams, the small
+errors of the models would grow with the text and put every long document last.  Adding Gumbel
 noise to the log weights and taking the k largest draws k documents without replacement with
 chances in proportion to their weights.  The noise comes from a hash of the document id, so
 a draw can be repeated.
@@ -32,6 +34,7 @@ from quire.session import scratch_path
 
 BUCKETS = 1 << 14
 TARGET_ROWS = 20_000
+LENGTH = 500
 SEED = 7
 
 _TOKENS = re.compile(rb"[0-9a-z\x80-\xff]+|[^\s0-9a-z\x80-\xff]+")
@@ -76,11 +79,15 @@ def log_ratios(docs: DataFrame, good: DataFrame) -> np.ndarray:
 
 
 def log_weight(ratios: np.ndarray, text: str | Column = "text") -> Column:
-    """Log importance weight of a text column."""
+    """Log importance weight of a text column, whatever the length of its texts."""
+
+    def weight(data: bytes | None) -> float:
+        buckets = ngram_buckets(data)
+        return LENGTH * float(ratios[buckets].mean()) if len(buckets) else 0.0
 
     @F.arrow_udf("double")
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array([float(ratios[ngram_buckets(t)].sum()) for t in texts.to_pylist()], pa.float64())
+        return pa.array([weight(t) for t in texts.to_pylist()], pa.float64())
 
     return of(utf8(text))
 

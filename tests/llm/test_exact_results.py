@@ -144,6 +144,22 @@ def test_kth_largest_with_ties(spark, workdir):
         assert resampling.kth_largest(spark.read.parquet(f"{workdir}/v"), "v", k) == sorted(values, reverse=True)[k - 1]
 
 
+def test_long_unlabelled_clean_documents_are_drawn(spark):
+    # made-up texts: clean ones share a vocabulary, each with its own favourites; poor ones are noise
+    r = random.Random(2)
+    words = [f"w{i}" for i in range(2000)]
+
+    def clean(n):
+        return " ".join(r.choices(words + r.sample(words, 50) * 4, [1 / (i % 2000 + 10) for i in range(2200)], k=n))
+
+    texts = [clean(100) for _ in range(600)] + [" ".join(f"x{r.random()}" for _ in range(60)) for _ in range(20)]
+    texts += [clean(20_000) for _ in range(8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 600)) for i in range(0, 620, 2)], "doc_id long, quality int")
+    kept = {row["doc_id"] for row in docs.where(resampling.Resampling(docs, labels).drawn()).collect()}
+    assert kept >= set(range(620, 628)) and not kept & set(range(600, 620))
+
+
 def test_verdicts_agree_with_quality_labels(spark, sf):
     labels = spark.read.parquet(f"{sf}/labels.parquet")
     judged = divergence.document_quality(spark, sf).where("not base_failed").join(labels, "doc_id")
