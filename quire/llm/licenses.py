@@ -3,9 +3,8 @@
 A text is reduced to its words (lower-cased letters, digits and non-ASCII characters) with
 single blanks between them, so that marks and line ends never hide a phrase.  Exact phrases
 come first; then the license families below, each in a number of wordings, give a few
-hundred regular expressions in order of priority.  A family is tried only if one of its
-keywords is in the text, and no family is tried unless the text has a word that any license
-notice has.  Of overlapping detections one that lies inside a detection of a higher priority
+hundred regular expressions in order of priority.  A rule is tried only if its keyword, which
+every match of it contains, is in the text.  Of overlapping detections one that lies inside a detection of a higher priority
 is dropped; exact phrases always stay.
 
 Null and empty texts have no words and no detections.  Rows are judged one by one.
@@ -29,7 +28,8 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Label, keyword and name pattern of each license family; names are written as words.
+#: Label, keyword and name pattern of each license family; names are written as words.  Every
+#: name has the keyword in it; blanks around a keyword stand for the ends of its word.
 FAMILIES = (
     ("agpl-3", "affero", r"(?:gnu )?affero (?:general public|gpl)(?: license)?(?: version)?(?: v?3)?"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public"),
@@ -37,17 +37,19 @@ FAMILIES = (
     ("gpl-3", "gpl", r"(?:gnu )?gpl ?v?3(?: 0)?"),
     ("gpl-2", "gpl", r"(?:gnu )?gpl ?v?2(?: 0)?"),
     ("gpl", "general public", r"(?:gnu )?general public"),
-    ("gfdl", "documentation", r"(?:gnu )?free documentation"),
+    ("gfdl", "free documentation", r"(?:gnu )?free documentation"),
     ("apache-2", "apache", r"apache(?: software)?(?: license)?(?: version)? ?v?2(?: 0)?"),
     ("apache-1.1", "apache", r"apache(?: software)?(?: license)?(?: version)? ?v?1 1"),
     ("apache", "apache", r"apache(?: software)?"),
-    ("mit-0", "mit", r"mit (?:no attribution|0)"),
-    ("mit", "mit", r"(?:mit|expat|x11)"),
+    ("mit-0", " mit ", r"mit (?:no attribution|0)"),
+    ("mit", " mit ", r"mit"),
+    ("mit", " expat ", r"expat"),
+    ("mit", " x11 ", r"x11"),
     ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
     ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)"),
     ("bsd", "bsd", r"bsd"),
-    ("isc", "isc", r"isc"),
+    ("isc", " isc ", r"isc"),
     ("mpl-2", "mozilla", r"mozilla public(?: license)?(?: version)? ?v?2(?: 0)?"),
     ("mpl", "mozilla", r"mozilla public"),
     ("epl", "eclipse", r"eclipse public"),
@@ -56,26 +58,26 @@ FAMILIES = (
     ("artistic-2", "artistic", r"artistic(?: license)? ?v?2(?: 0)?"),
     ("artistic", "artistic", r"artistic"),
     ("zlib", "zlib", r"zlib(?: libpng)?"),
-    ("boost", "boost", r"boost(?: software)?"),
+    ("boost", " boost ", r"boost(?: software)?"),
     ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("postgresql", "postgresql", r"postgresql"),
-    ("python", "python", r"python software foundation"),
+    ("python", "python software foundation", r"python software foundation"),
     ("openssl", "openssl", r"openssl"),
-    ("ofl-1.1", "font", r"(?:sil )?open font"),
+    ("ofl-1.1", "open font", r"(?:sil )?open font"),
     ("odbl", "database", r"open (?:data commons )?(?:open )?database"),
     ("cc0", "cc0", r"cc0(?: 1 0)?"),
-    ("cc0", "zero", r"creative commons zero"),
+    ("cc0", "commons zero", r"creative commons zero"),
     ("cc-by-nc-nd", "cc by", r"cc by nc nd(?: [1-4] [05])?"),
     ("cc-by-nc-sa", "cc by", r"cc by nc sa(?: [1-4] [05])?"),
     ("cc-by-nc", "cc by", r"cc by nc(?: [1-4] [05])?"),
     ("cc-by-nd", "cc by", r"cc by nd(?: [1-4] [05])?"),
     ("cc-by-sa", "cc by", r"cc by sa(?: [1-4] [05])?"),
     ("cc-by", "cc by", r"cc by(?: [1-4] [05])?"),
-    ("cc-by-nc-sa", "creative", r"creative commons attribution non ?commercial share ?alike"),
-    ("cc-by-nc", "creative", r"creative commons attribution non ?commercial"),
-    ("cc-by-sa", "creative", r"creative commons attribution share ?alike"),
-    ("cc-by", "creative", r"creative commons attribution"),
+    ("cc-by-nc-sa", "commons attribution", r"creative commons attribution non ?commercial share ?alike"),
+    ("cc-by-nc", "commons attribution", r"creative commons attribution non ?commercial"),
+    ("cc-by-sa", "commons attribution", r"creative commons attribution share ?alike"),
+    ("cc-by", "commons attribution", r"creative commons attribution"),
 )
 
 #: How a notice names a license, surest first, with the score of each wording.
@@ -88,20 +90,18 @@ WORDINGS = (
     (0.8, r"licen[sc]e {name}"),
 )
 
-#: Sentences of license texts and notices that name no family: label, score and wording.
+#: Sentences of license texts and notices that name no family: label, score, keyword and wording.
 SENTENCES = (
-    ("mit", 0.9, r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("bsd", 0.9, r"redistribution and use in source and binary forms with or without modification"),
-    ("isc", 0.9, r"permission to use copy modify and or distribute this software for any purpose"),
-    ("gpl", 0.9, r"this program is free software you can redistribute it and or modify it"),
-    ("public-domain", 0.8, r"(?:dedicated to|released into|in) the public domain"),
-    ("cc-by-nc", 0.9, r"cc by nc"),
-    ("cc-by", 0.7, r"cc by"),
-    ("all-rights-reserved", 0.6, r"all rights reserved"),
+    ("mit", 0.9, "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    ("bsd", 0.9, "redistribution and use", r"redistribution and use in source and binary forms with or without modification"),
+    ("isc", 0.9, "permission to use", r"permission to use copy modify and or distribute this software for any purpose"),
+    ("gpl", 0.9, "program is free software", r"this program is free software you can redistribute it and or modify it"),
+    ("public-domain", 0.8, "the public domain", r"(?:dedicated to|released into|in) the public domain"),
+    ("cc-by-nc", 0.9, "cc by nc", r"cc by nc"),
+    ("cc-by", 0.7, "cc by", r"cc by"),
+    ("all-rights-reserved", 0.6, "all rights reserved", r"all rights reserved"),
 )
 
-_NOTICE = re.compile(rb"licen[sc]e|spdx| cc by|public domain|hereby granted|permission to use|redistribut|rights reserved")
-
 
 @cache
 def rules() -> list[tuple[int, str, float, bytes, re.Pattern]]:
@@ -111,13 +111,19 @@ def rules() -> list[tuple[int, str, float, bytes, re.Pattern]]:
         for score, wording in WORDINGS
         for label, keyword, name in FAMILIES
     ]
-    made += [(label, score, "", wording) for label, score, wording in SENTENCES]
+    made += [(label, score, keyword, wording) for label, score, keyword, wording in SENTENCES]
     return [
         (priority, label, score, keyword.encode(), re.compile(rb"(?<= )" + pattern.encode() + rb"(?= )"))
         for priority, (label, score, keyword, pattern) in enumerate(made, start=1)
     ]
 
 
+@cache
+def keywords() -> frozenset[bytes]:
+    """The keywords of all rules."""
+    return frozenset(keyword for _, _, _, keyword, _ in rules())
+
+
 def phrase_places(joined: bytes, phrases: dict[str, str]) -> list[tuple[int, int, int, str, float]]:
     """Every place of every phrase, overlapping ones included."""
     found = []
@@ -139,12 +145,10 @@ def detect(data: bytes | None, phrases: dict[str, str] = PHRASES) -> tuple[int,
     words = alphanumeric(data)
     joined = b" " + b" ".join(words) + b" "
     found = phrase_places(joined, phrases)
-    if _NOTICE.search(joined):
-        present: dict[bytes, bool] = {}
+    present = {keyword for keyword in keywords() if keyword in joined}
+    if present:
         for priority, label, score, keyword, pattern in rules():
-            if keyword not in present:
-                present[keyword] = keyword in joined
-            if present[keyword]:
+            if keyword in present:
                 found += [(m.start(), m.end(), priority, label, score) for m in pattern.finditer(joined)]
     standing: list[tuple[int, int, int, str, float]] = []
     reach: dict[int, int] = {}  # furthest end so far of each priority

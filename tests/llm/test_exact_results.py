@@ -188,6 +188,35 @@ def test_license_rules():
     assert labels("we ate under the mit licensed tree") == []
 
 
+def test_every_license_rule_needs_only_its_own_words():
+    r = random.Random(4)
+
+    def example(pattern):
+        """A random text that a rule's pattern matches: optional parts and choices are drawn."""
+        innermost = re.compile(r"\(\?:([^()]*)\)(\??)|\[(.)(?:-(.)|(.))\](\??)|(\w| )\?")
+
+        def draw(m):
+            group, maybe, low, high, other, maybe_one, one = m.groups()
+            if (maybe or maybe_one or one) and r.random() < 0.5:
+                return ""
+            if group is not None:
+                return example(r.choice(group.split("|")))
+            return one or r.choice((low, high or other))
+
+        while innermost.search(pattern):
+            pattern = innermost.sub(draw, pattern, count=1)
+        return pattern
+
+    for _, label, _, keyword, pattern in licenses.rules():
+        for _ in range(30):
+            text = example(pattern.pattern.decode().removeprefix("(?<= )").removesuffix("(?= )"))
+            assert keyword in f" {text} ".encode(), (keyword, text)
+            assert any(d["word"] == 0 for d in licenses.detect(text.encode())[1]), (label, text)
+    for text, label in (("Released under GPL v3", "gpl-3"), ("published under CC0", "cc0"), ("licensed under the Expat license", "mit"),
+                        ("shared under Creative Commons Attribution 4.0", "cc-by")):
+        assert [d["label"] for d in licenses.detect(text.encode())[1]] == [label]
+
+
 def test_warc_filters_are_decided_on_headers(spark, tables):
     warc.write_warc(spark.read.parquet(f"{tables}/pages.parquet"), f"{tables}/warc")
     records = warc.read_warc(spark, f"{tables}/warc")
