@@ -177,6 +177,20 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     assert auc > 0.97 and (held.toxic == held.predicted).mean() > 0.97
 
 
+def test_toxicity_knows_rare_words(spark):
+    # made-up syllable words: 300 stand for toxic ones, each in about 1% of the toxic texts
+    r = random.Random(1)
+    words = ["".join(r.choice("bcdfghklmnprstvz") + r.choice("aeiou") for _ in range(r.randint(3, 4))) for _ in range(1300)]
+
+    def text(toxic):
+        return " ".join(r.sample(r.choices(words[300:], k=40) + (r.sample(words[:300], 3) if toxic else []), k=40 + 3 * toxic))
+
+    rows = [(text(i % 4 == 0), int(i % 4 == 0)) for i in range(4000)]
+    model = toxicity.fit(spark.createDataFrame(rows[:3200], "text string, toxic int"))
+    new = spark.createDataFrame(rows[3200:], "text string, toxic int").select("toxic", toxicity.toxicity(model).alias("score")).toPandas()
+    assert ((new.score >= toxicity.THRESHOLD) == (new.toxic == 1)).mean() > 0.95
+
+
 def test_license_rules():
     def labels(text):
         return [(d["label"], d["exact"]) for d in licenses.detect(text.encode())[1]]
