@@ -12,5 +12,6 @@ applies it to the corpus tables (``documents``, ``pages``, ``benchmark``, ``labe
 * ``packing``         - best-fit packing of documents into fixed-length sequences
 * ``toxicity``        - character n-gram classifier with naive Bayes feature scaling
 * ``simhash``         - near duplicates by SimHash and BK-trees
+* ``repeats``         - long passages that occur again, found by recompression and removed
 * ``decontamination`` - benchmark passages found with suffix arrays
 """
