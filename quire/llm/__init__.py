@@ -13,5 +13,7 @@ applies it to the corpus tables (``documents``, ``pages``, ``benchmark``, ``labe
 * ``toxicity``        - character n-gram classifier with naive Bayes feature scaling
 * ``simhash``         - near duplicates by SimHash and BK-trees
 * ``repeats``         - long passages that occur again, found by recompression and removed
+* ``negatives``       - hard negatives of embeddings by the threshold algorithm
+* ``whitening``       - whitened components of embeddings
 * ``decontamination`` - benchmark passages found with suffix arrays
 """
