@@ -1,13 +1,18 @@
 """Quality rules: documents whose character or word histogram is unlike any language.
 
 Two histograms describe a text: its characters by class (lower case, upper case, digits,
-blanks, sentence marks, symbols, other scripts) and its common words (the function words of
+blanks, sentence marks, symbols, characters beyond ASCII) and its common words (the function words of
 a language, everything else counted together).  The references are the typical histograms
 of each language over the whole corpus (the median share of each character class, so that a
 minority of odd documents does not count, and the mean share of each common word).  A document's distance to a language is the
 Jensen-Shannon distance (square root of the divergence in bits, 0 to 1) of each histogram,
 and the document is kept if some language is near enough in both.
 
+A text in a language without a reference has nothing to be compared with and is judged by the
+counting rules alone.  Its language has no reference if the text is listed under one that the
+corpus hardly has, if its common words point to one, or if most of its characters are beyond
+ASCII, as in other scripts.
+
 Short texts give unreliable histograms, so each rule has a minimum length below which it
 passes the text.  Simple counting rules (too short, too repetitive) come first.
 
@@ -47,11 +52,18 @@ COMMON_WORDS = {
     "fr": "de la le les et des en un une du que est pour qui dans par sur au plus ne se ce il elle",
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es",
     "es": "de la que el en y a los se del las un por con no una su para es al lo como más",
+    "it": "di e il la che un a per è in una non sono del con si da come le i della più ma al dei",
+    "pt": "de a o que e do da em um para é com não uma os no se na por mais as dos como mas foi",
+    "nl": "de van een het en in is dat op te zijn met voor niet aan er om ook als bij door naar dan",
+    "pl": "w i z na do się nie to że jest o a jak po co ale od za tym przez są ze dla być tak",
+    "sv": "och i att en som det är av för på med den till ett om har inte de var jag men så från",
 }
 _WORDS = {lang: [w.encode() for w in words.split()] for lang, words in COMMON_WORDS.items()}
 
 _SYMBOLS = b"#*$%&|<>"
 _CLASSES = 7
+#: Share of common words that shows a language, and how far it must lead those with references.
+SURE_SHARE, SURE_LEAD = 0.15, 1.5
 
 
 def _character_class(byte: int) -> int:
@@ -165,9 +177,20 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     return out
 
 
+def lacks_reference(classes: np.ndarray, common: dict[str, np.ndarray], references: dict[str, tuple[list, list]]) -> bool:
+    """Whether a text is in another script or in a listed language that has no reference."""
+    if 2 * classes[6] > classes.sum() - classes[3]:
+        return True
+    shares = {lang: 1 - own[-1] / max(own.sum(), 1) for lang, own in common.items()}
+    other = max((share for lang, share in shares.items() if lang not in references), default=0.0)
+    return other >= max(SURE_SHARE, SURE_LEAD * max(shares[lang] for lang in references))
+
+
 def language_distances(data: bytes | None, references: dict[str, tuple[list, list]]) -> tuple[str | None, float, float]:
     """The nearest language and the two distances to it; short texts count as distance 0."""
     classes, common = histograms(data)
+    if references and lacks_reference(classes, common, references):
+        return None, 0.0, 0.0
     best: tuple[float, str | None, float, float] = (0.0, None, 0.0, 0.0)
     for lang, (ref_classes, ref_words) in references.items():
         d_chars = distance(classes, np.array(ref_classes)) if classes.sum() >= MIN_CHARACTERS else 0.0
@@ -179,20 +202,21 @@ def language_distances(data: bytes | None, references: dict[str, tuple[list, lis
     return best[1:]
 
 
-def quality_rules(references: dict[str, tuple[list, list]], text: str | Column = "text") -> Column:
-    """Struct column: the counts, ``base_failed``, the nearest language with both distances,
-    and ``kept``."""
+def quality_rules(references: dict[str, tuple[list, list]], text: str | Column = "text", lang: str | Column = "lang") -> Column:
+    """Struct column: the counts, ``base_failed``, the nearest language with both distances
+    (null and zeros if there is none to compare with), and ``kept``."""
     fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     schema = ", ".join(f"{f}: long" for f in fields)
 
     @F.arrow_udf(f"struct<{schema}, base_failed: boolean, nearest: string, character_distance: double, word_distance: double, kept: boolean>")
-    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+    def of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, langs in batches:
             columns: list[list] = [[] for _ in range(10)]
-            for data in texts.to_pylist():
+            for data, listed in zip(texts.to_pylist(), langs.to_pylist()):
                 counts = count_rules(data)
                 failed = counts[0] < MIN_WORDS or 100 * counts[4] > MAX_REPEATED_PERCENT * counts[0]
-                lang, d_chars, d_words = language_distances(data, references)
+                known = listed is None or listed in references
+                lang, d_chars, d_words = language_distances(data, references if known else {})
                 near = d_chars <= MAX_CHARACTER_DISTANCE and d_words <= MAX_WORD_DISTANCE
                 for column, value in zip(columns, (*counts, failed, lang, d_chars, d_words, near and not failed)):
                     column.append(value)
@@ -200,7 +224,7 @@ def quality_rules(references: dict[str, tuple[list, list]], text: str | Column =
             names = [*fields, "base_failed", "nearest", "character_distance", "word_distance", "kept"]
             yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
-    return of(utf8(text))
+    return of(utf8(text), lang)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -17,11 +17,15 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words that a worker remembers.
-CACHED_WORDS = 400_000
+#: Memory (bytes, about) for the words that a worker remembers.
+CACHED_BYTES = 40_000_000
+#: What a remembered word takes besides its characters and ids.
+_ENTRY_BYTES = 230
+#: Longer words are encoded each time.
+LONGEST_WORD = 100
 
 #: Characters whose words are held at once.
-_CHUNK = 2_000_000
+_CHUNK = 1_000_000
 
 _LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
 _NUMBERS = "0-9²³¹¼½¾"
@@ -65,6 +69,7 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         #: Known words that only one stretch of text has had so far.
         self.once: set[str] = set()
+        self.held_bytes = 0
         (self.between,) = self._whole(["0"])[0]
         #: Bytes that hold any id of the vocabulary.
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
@@ -101,22 +106,30 @@ class Encoder:
         needed = set().union(*(w for w in cut if w))
         fresh = needed.difference(self.known)
         self.once -= needed
-        if fresh:
-            if len(self.known) + len(fresh) > CACHED_WORDS:
-                # words that came back are worth keeping, the others go
-                for word in self.once:
-                    del self.known[word]
-                self.once.clear()
-            if len(self.known) + len(fresh) > CACHED_WORDS:
-                self.known.clear()
-                fresh = needed
-            self._learn(fresh)
-            self.once |= fresh
+        self._learn(fresh)
+        self.once |= fresh
+        self.held_bytes += sum(map(self._size, fresh))
         get = self.known.__getitem__
-        return [
+        ids = [
             np.array(self._whole([t])[0], dtype="<u4").tobytes() if words is None else b"".join(map(get, words))
             for t, words in zip(texts, cut)
         ]
+        self._forget([w for w in fresh if len(w) > LONGEST_WORD])
+        if self.held_bytes > CACHED_BYTES:
+            # words that came back are worth keeping, the others go
+            self._forget(list(self.once))
+        if self.held_bytes > CACHED_BYTES:
+            self._forget(list(self.known))
+        return ids
+
+    def _size(self, word: str) -> int:
+        return _ENTRY_BYTES + len(word) + len(self.known[word])
+
+    def _forget(self, words: list[str]) -> None:
+        self.held_bytes -= sum(map(self._size, words))
+        self.once.difference_update(words)
+        for word in words:
+            del self.known[word]
 
 
 @cache

@@ -38,6 +38,8 @@ PENALTY = 1e-3
 
 _BITS = 20
 _PARTS = 16
+#: Blocks of features whose gradients are summed side by side.
+_BLOCKS = 8
 #: Letters stay and are lower-cased where ASCII; all other characters become blanks.
 _LETTERS = bytes(
     b + 32 if chr(b).isupper() and b < 0x80 else b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)
@@ -118,7 +120,8 @@ def _sums(held: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def fit_logistic(rows: DataFrame, scale: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Weights for ``rows(held, toxic)``, where ``held`` lists the features of a text and each
     has value ``scale[feature]``.  The last feature, which every text has, is the intercept.
-    The texts stay in Spark; each step sums the gradients of their partitions."""
+    The texts stay in Spark; each step sums the gradients of their partitions by blocks of
+    features, so that one gradient reaches the driver."""
     n = rows.count()
 
     def at(weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -133,12 +136,21 @@ def fit_logistic(rows: DataFrame, scale: np.ndarray, start: np.ndarray) -> np.nd
                     error = 1 / (1 + np.exp(-np.clip(sums, -500, 500))) - toxic
                     loss += float((np.logaddexp(0, sums) - toxic * sums).sum())
                     slope += np.bincount(features, np.repeat(error, sizes), len(slope))
-            yield pa.RecordBatch.from_arrays([pa.array([loss]), pa.array([slope.astype("<f4").tobytes()])], names=["loss", "slope"])
-
-        loss, slope = 0.0, np.zeros(len(scale))
-        for r in rows.select("held", "toxic").mapInArrow(partition, "loss: double, slope: binary").collect():
-            loss += r["loss"]
-            slope += np.frombuffer(r["slope"], dtype="<f4")
+            blocks = [b.astype("<f4").tobytes() for b in np.array_split(slope, _BLOCKS)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(_BLOCKS), pa.int32()), pa.array([loss] + [0.0] * (_BLOCKS - 1)), pa.array(blocks, pa.binary())],
+                names=["block", "loss", "slope"],
+            )
+
+        def add(block: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(s, dtype="<f4").astype(np.float64) for s in block["slope"].to_pylist())
+            return pa.table({"block": block["block"][:1], "loss": [sum(block["loss"].to_pylist())],
+                             "slope": pa.array([total.astype("<f4").tobytes()], pa.binary())})
+
+        schema = "block: int, loss: double, slope: binary"
+        parts = rows.select("held", "toxic").mapInArrow(partition, schema).groupBy("block").applyInArrow(add, schema)
+        found = sorted(parts.collect(), key=lambda r: r["block"])
+        loss, slope = sum(r["loss"] for r in found), np.concatenate([np.frombuffer(r["slope"], dtype="<f4") for r in found])
         sent.destroy()
         inner = np.append(weights[:-1], 0.0)
         return loss / n + PENALTY / 2 * (inner @ inner), scale * slope / n + PENALTY * inner

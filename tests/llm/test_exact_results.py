@@ -240,3 +240,33 @@ def test_warc_filters_are_decided_on_headers(spark, tables):
     assert "PushedFilters: [EqualTo" in responses._jdf.queryExecution().toString() or responses.count() == 4
     skipped = warc.read_warc(spark, f"{tables}/warc", payload=False)
     assert skipped.where("payload is not null").count() == 0 and skipped.agg(F.sum("payload_bytes")).first()[0] == 19
+
+
+def test_remembered_words_are_limited_in_bytes(monkeypatch):
+    path = tokens.tokenizer_path(packing.TOKENIZER)
+    monkeypatch.setattr(tokens, "CACHED_BYTES", 200_000)
+    own = tokens.Encoder(path)
+    long = [chr(97 + k) * 1_000_000 for k in range(3)]
+    texts = [*long, *(" ".join(f"w{random.Random(k).random()}" for _ in range(50)) for k in range(60)), "a b c"]
+    expected = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    monkeypatch.setattr(tokens, "_CHUNK", 10_000)
+    assert [np.frombuffer(b, "<u4").tolist() for b in own.encode(texts)] == expected
+    assert sum(len(w) + len(i) + 200 for w, i in own.known.items()) <= own.held_bytes <= 200_000
+
+
+def test_clean_texts_in_languages_without_a_reference_are_kept(spark, sf):
+    # made-up sentences; the corpus has neither language
+    italian = ("La casa di mia nonna è in una piccola via del centro e non è lontana dalla stazione. Per arrivare si "
+               "prende il treno che parte la mattina, con i libri e il pane in una borsa, ma più tardi il treno è pieno. ")
+    russian = "В этом году зима была долгой и холодной, но дети всё равно играли во дворе и катались на санках до вечера. "
+    junk = "&&& $$$ ### buy%% ||| 000 111 *** x9x <<>> "
+
+    def shuffled(text):
+        return " ".join(random.Random(1).choices(text.split(), k=300))
+
+    rows = list(enumerate((shuffled(text), lang) for text, lang in ((italian, None), (italian, "it"), (russian, None), (russian, "ru"))))
+    rows = [(k, text, lang) for k, (text, lang) in rows] + [(4, " ".join(f"{w}{i}" for i, w in enumerate(junk.split() * 9)), None)]
+    references = divergence.language_references(spark.read.parquet(f"{sf}/documents.parquet"))
+    judged = spark.createDataFrame(rows, "doc_id long, text string, lang string").select(
+        "doc_id", divergence.quality_rules(references).alias("q")).orderBy("doc_id").collect()
+    assert [r["q"]["kept"] for r in judged] == [True] * 4 + [False], judged
