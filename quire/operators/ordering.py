@@ -16,7 +16,7 @@ from quire.session import scratch_path
 _LOCAL_BITS = 33
 
 
-def _sorted_once(df: DataFrame, order: list[Column]) -> DataFrame:
+def sorted_once(df: DataFrame, order: list[Column]) -> DataFrame:
     """The written rows of ``df`` in ``order``, with ``_rid`` (ascending) and ``_part``."""
     path = scratch_path(df.sparkSession, "sorted")
     df.sort(*order).withColumn("_rid", F.monotonically_increasing_id()).write.parquet(path)
@@ -29,7 +29,7 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "pos") -> Dat
     Rows equal on every sort key get consecutive positions in unspecified order; every
     position from 1 to the row count occurs exactly once.
     """
-    tagged = _sorted_once(df, order)
+    tagged = sorted_once(df, order)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # one row per partition: a bounded table, safe to number in a single window
     offsets = sizes.select(
@@ -57,7 +57,7 @@ def running_sums(df: DataFrame, order: list[Column], cols: list[str]) -> DataFra
     Partition totals are added as offsets, and the running sum inside a partition is a
     window over that partition alone, so no step gathers all rows in one task.
     """
-    tagged = _sorted_once(df, order)
+    tagged = sorted_once(df, order)
     totals = tagged.groupBy("_part").agg(*[F.sum(c).alias(c) for c in cols])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", *[F.sum(c).over(before).alias(f"_off_{c}") for c in cols])
