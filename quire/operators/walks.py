@@ -65,7 +65,7 @@ def random_walk_ranks(edges: DataFrame, vertices: DataFrame, walkers: int = 128,
         at = here.join(verts.select("node", "deg"), "node")
         step += 1
         if step > max_steps:
-            break
+            raise RuntimeError(f"walks still go on after {max_steps} steps; the damping is too close to 1")
         go = at.where(_uniform(seed, F.col("walk"), step, 1) < F.lit(d))
         pick = _uniform(seed, F.col("walk"), step, 2)
         follow = go.where(F.col("deg") > 0).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quire.operators.scoring import label_of, model_scores, with_row_ids
 from quire.session import scratch_path
-from quire.sources.examples import doc_number, parse_examples
+from quire.sources.examples import doc_number_modulo, parse_examples
 from quire.sources.tables import read_parquet_table
 from quire.sources.writers import tuple_line, write_lines
 
@@ -46,7 +46,7 @@ def naive_bayes_spam_filter(spark: SparkSession, root: str, model_output: str |
     odds to ``prior`` there; with ``output``, the labelled rows are written as lines.
     """
     examples = parse_examples(read_parquet_table(spark, root, "example_lines"))
-    held = F.pmod(doc_number(), F.lit(5)) == 0
+    held = doc_number_modulo(5) == 0
     model, prior = train(examples.where(~held))
     if model_output is not None:
         write_lines(model.select(tuple_line(F.col("feature"), F.col("weight"))), f"{model_output}/weights")

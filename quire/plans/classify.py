@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quire.operators import scoring, sgd
 from quire.operators.ordering import running_sums, seeded_order_key, with_positions
 from quire.sources.examples import (
-    doc_number,
+    doc_number_modulo,
     example_rejects,
     model_rejects,
     parse_examples,
@@ -23,7 +23,7 @@ from quire.sources.examples import (
     trimmed_line,
 )
 from quire.sources.tables import read_parquet_table
-from quire.sources.writers import tuple_line, write_lines
+from quire.sources.writers import REPLACE, latest_version, new_version, tuple_line, write_lines
 
 TOP_FEATURES = 20
 SHARDS = 8
@@ -73,33 +73,36 @@ def parse_model_lines(spark: SparkSession, root: str, output: str | None = None,
 def read_model_folder(spark: SparkSession, path: str) -> DataFrame:
     """Models written by :func:`write_models` (one ``model_id=<m>`` folder per model) or a
     single model's ``(feature,weight)`` lines (read as model 0): ``(model_id, feature, weight)``."""
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    lines = spark.read.text(latest_version(spark, path)).withColumnRenamed("value", "line")
     if "model_id" not in lines.columns:
         lines = lines.withColumn("model_id", F.lit(0))
     return parse_models(lines)
 
 
-def write_models(weights: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_models(weights: DataFrame, path: str, mode: str = REPLACE) -> None:
     """Write ``(model_id, feature, weight)`` as ``(feature,weight)`` lines, one file per model
     under ``model_id=<m>`` (a model is bounded by its feature space)."""
     lines = weights.select("model_id", tuple_line(F.col("feature"), F.col("weight")).alias("line"))
-    lines.repartition("model_id").write.mode(mode).partitionBy("model_id").text(path)
+    target, mode = (new_version(path), "errorifexists") if mode == REPLACE else (path, mode)
+    lines.repartition("model_id").write.mode(mode).partitionBy("model_id").text(target)
 
 
 # ---------------------------------------------------------------------------------------
 # scoring
 
 
-def scored_rows(examples: DataFrame, models: DataFrame, ids: list[int]) -> DataFrame:
+def scored_rows(examples: DataFrame, models: DataFrame, ids: list[int],
+                weight_scale: int = scoring.WEIGHT_SCALE) -> DataFrame:
     """Every example row with ``s_<m>`` for each model id."""
-    return scoring.model_scores(scoring.with_row_ids(examples), models, ids, ["doc_id", "label"])
+    return scoring.model_scores(scoring.with_row_ids(examples), models, ids, ["doc_id", "label"], weight_scale)
 
 
 def apply_spam_model(spark: SparkSession, root: str, model_id: int = 0, output: str | None = None,
-                     mode: str = "errorifexists") -> DataFrame:
-    """``(doc_id, label, score, prediction)`` for every example row under one model."""
+                     mode: str = REPLACE, weight_scale: int = scoring.WEIGHT_SCALE) -> DataFrame:
+    """``(doc_id, label, score, prediction)`` for every example row under one model, whose weights
+    count to ``weight_scale`` decimals."""
     models, _ = _models(spark, root)
-    s = scored_rows(_examples(spark, root), models.where(F.col("model_id") == model_id), [model_id])
+    s = scored_rows(_examples(spark, root), models.where(F.col("model_id") == model_id), [model_id], weight_scale)
     out = s.select("doc_id", "label", F.col(f"s_{model_id}").alias("score"),
                    scoring.label_of(f"s_{model_id}").alias("prediction"))
     return _write_predictions(out, output, mode)
@@ -119,13 +122,13 @@ def _ensemble(spark: SparkSession, root: str, how) -> DataFrame:
 
 
 def apply_ensemble_average(spark: SparkSession, root: str, output: str | None = None,
-                           mode: str = "errorifexists") -> DataFrame:
+                           mode: str = REPLACE) -> DataFrame:
     """Label every example by the mean score of all models."""
     return _write_predictions(_ensemble(spark, root, scoring.average_score), output, mode)
 
 
 def apply_ensemble_vote(spark: SparkSession, root: str, output: str | None = None,
-                        mode: str = "errorifexists") -> DataFrame:
+                        mode: str = REPLACE) -> DataFrame:
     """Label every example by majority vote of all models (a tie is ham)."""
     return _write_predictions(_ensemble(spark, root, scoring.vote_score), output, mode)
 
@@ -228,14 +231,14 @@ def _finish_model(weights: DataFrame, output: str | None, mode: str) -> DataFram
 
 
 def train_spam_model(spark: SparkSession, root: str, output: str | None = None,
-                     mode: str = "errorifexists", block_rows: int = sgd.BLOCK_ROWS) -> DataFrame:
+                     mode: str = REPLACE, block_rows: int = sgd.BLOCK_ROWS) -> DataFrame:
     """One ordered pass (doc id, then line text) over every example row; ``(feature, weight)``."""
     ex = _examples(spark, root)
     return _finish_model(_train(ex, _by_id(ex), block_rows=block_rows), output, mode)
 
 
 def train_spam_model_shuffled(spark: SparkSession, root: str, seed: int = 0,
-                              output: str | None = None, mode: str = "errorifexists") -> DataFrame:
+                              output: str | None = None, mode: str = REPLACE) -> DataFrame:
     """The one-pass trainer in a seeded random order (MD5 of ``seed:doc_id``, doc id, line)."""
     ex = _examples(spark, root)
     order = [seeded_order_key(seed, "doc_id"), F.col("doc_id"), F.col("_line")]
@@ -243,7 +246,7 @@ def train_spam_model_shuffled(spark: SparkSession, root: str, seed: int = 0,
 
 
 def train_spam_model_arrival_order(spark: SparkSession, root: str, output: str | None = None,
-                                   mode: str = "errorifexists") -> DataFrame:
+                                   mode: str = REPLACE) -> DataFrame:
     """The one-pass trainer over examples in stored order (file, then row within the file)."""
     lines = _lines(spark, root).select(
         "line", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
@@ -253,19 +256,19 @@ def train_spam_model_arrival_order(spark: SparkSession, root: str, output: str |
 
 
 def train_spam_model_sharded(spark: SparkSession, root: str, shards: int = SHARDS,
-                             output: str | None = None, mode: str = "errorifexists") -> DataFrame:
+                             output: str | None = None, mode: str = REPLACE) -> DataFrame:
     """Independent one-pass chains per shard (doc number mod ``shards``), weights averaged
     over the non-empty shards."""
     ex = _examples(spark, root)
-    shard = F.pmod(doc_number("doc_id"), F.lit(shards)).cast("long")
+    shard = doc_number_modulo(shards)
     return _finish_model(train_sharded(ex, _by_id(ex), shard), output, mode)
 
 
 def train_spam_ensemble(spark: SparkSession, root: str, models: int = 3,
-                        output: str | None = None, mode: str = "errorifexists") -> DataFrame:
+                        output: str | None = None, mode: str = REPLACE) -> DataFrame:
     """Model g trained on the rows with doc number mod ``models`` = g; each written to its own file."""
     ex = _examples(spark, root)
-    shard = F.pmod(doc_number("doc_id"), F.lit(models)).cast("long")
+    shard = doc_number_modulo(models)
     weights = _train(ex, _by_id(ex), shard).select(
         F.col("shard").cast("int").alias("model_id"), "feature", "weight"
     )
@@ -275,7 +278,7 @@ def train_spam_ensemble(spark: SparkSession, root: str, models: int = 3,
 
 
 def export_model_lines(spark: SparkSession, root: str, output: str | None = None,
-                       mode: str = "errorifexists") -> DataFrame:
+                       mode: str = REPLACE) -> DataFrame:
     """The trained model as ``(feature,weight)`` lines; written as one file when ``output``."""
     model = train_spam_model(spark, root)
     lines = model.select(tuple_line(F.col("feature"), F.col("weight")).alias("line"))
@@ -313,7 +316,7 @@ def holdout_metrics(pred: DataFrame) -> DataFrame:
 def spam_holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Train on doc numbers not divisible by 5, score the rest, report n, accuracy and AUC."""
     ex = _examples(spark, root)
-    held = F.pmod(doc_number("doc_id"), F.lit(5)) == 0
+    held = doc_number_modulo(5) == 0
     weights = _train(ex.where(~held), _by_id(ex))
     model = weights.select(F.lit(0).alias("model_id"), "feature", "weight")
     s = scored_rows(ex.where(held), model, [0])

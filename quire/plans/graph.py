@@ -17,7 +17,7 @@ from quire.operators.joins import hot_keys, split_join
 from quire.session import scratch_path
 from quire.sources import links
 from quire.sources.tables import read_parquet_table
-from quire.sources.writers import tuple_line, write_lines
+from quire.sources.writers import REPLACE, tuple_line, write_lines
 
 ROUNDS = 10
 TOP = 20
@@ -163,21 +163,27 @@ def link_components(spark: SparkSession, root: str) -> DataFrame:
 
 def pagerank(spark: SparkSession, root: str, rounds: int = ROUNDS, damping: float = ranking.DAMPING,
              state_dir: str | None = None, output: str | None = None,
-             mode: str = "errorifexists", partitions: int | None = None) -> DataFrame:
+             mode: str = REPLACE, partitions: int | None = None) -> DataFrame:
     """PageRank of every head after ``rounds`` rounds.
 
     ``partitions`` is the number of parts that the links are kept in (default: by their
     number).
     ``state_dir`` keeps each round; rerunning with the same folder resumes after the last
-    completed round.  With ``output``, all ``(node,rank)`` lines are written there.
+    completed round.  With ``output``, all ``(node,rank)`` lines are written there and the
+    highest ranks to ``top`` below it.
     """
     edges, vertices = _graph(spark, root)
     ranks, _ = pagerank_ranks(edges, vertices, rounds, damping, state_dir, partitions=partitions)
     if output is not None:
-        write_lines(ranks.select(tuple_line(F.col("node"), F.col("rank"))), output, mode)
+        _write_ranks(ranks, output, mode)
     return ranks
 
 
+def _write_ranks(ranks: DataFrame, output: str, mode: str) -> None:
+    write_lines(ranks.select(tuple_line(F.col("node"), F.col("rank"))), output, mode)
+    write_lines(top_ranked(ranks).select(tuple_line(F.col("node"), F.col("rank"))), f"{output}/top", mode)
+
+
 def top_ranked(ranks: DataFrame, k: int = TOP) -> DataFrame:
     """The ``k`` highest ranks, ties by node."""
     return ranks.orderBy(F.desc("rank"), F.asc("node")).limit(k)
@@ -189,7 +195,7 @@ def top_ranked_nodes(spark: SparkSession, root: str, k: int = TOP, rounds: int =
 
 
 def export_rank_lines(spark: SparkSession, root: str, rounds: int = ROUNDS,
-                      output: str | None = None, mode: str = "errorifexists") -> DataFrame:
+                      output: str | None = None, mode: str = REPLACE) -> DataFrame:
     """PageRank results as ``(node,rank)`` text lines (written to ``output`` when given)."""
     ranks = pagerank(spark, root, rounds)
     lines = ranks.select(tuple_line(F.col("node"), F.col("rank")).alias("line"))
@@ -223,7 +229,7 @@ def pagerank_until_converged(spark: SparkSession, root: str, eps: float = 1e-10,
 
 def personalized_pagerank(spark: SparkSession, root: str, set_id: int = 1, rounds: int = ROUNDS,
                           damping: float = ranking.DAMPING, output: str | None = None,
-                          mode: str = "errorifexists") -> DataFrame:
+                          mode: str = REPLACE) -> DataFrame:
     """Personalized PageRank for one source set of ``seed_nodes``.
 
     The job is rejected (``ValueError``, nothing written) when the set is empty or names a
@@ -233,7 +239,7 @@ def personalized_pagerank(spark: SparkSession, root: str, set_id: int = 1, round
     seeds = read_parquet_table(spark, root, "seed_nodes").where(F.col("set_id") == set_id)
     ranks = personalized_from_sources(edges, vertices, seeds, rounds, damping)
     if output is not None:
-        write_lines(ranks.select(tuple_line(F.col("node"), F.col("rank"))), output, mode)
+        _write_ranks(ranks, output, mode)
     return ranks
 
 

@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 from quire.functions.dates import date_kind, day_of, month_of
 from quire.functions.money import (
+    CHARGE_SCALE,
+    RATE_SCALE,
+    REVENUE_SCALE,
     charge_units,
     disc_price_units,
     exact_sum,
@@ -70,7 +73,7 @@ def lines_on_day(lines: DataFrame, day) -> DataFrame:
 
 
 def revenue_units(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact discounted revenue (1e-4 units) and line count per key."""
+    """Exact discounted revenue (units of 1e-6) and line count per key."""
     return lines.groupBy(*keys).agg(
         exact_sum(disc_price_units()).alias("_units"), F.count(F.lit(1)).alias("_lines")
     )
@@ -123,11 +126,11 @@ def _pricing_aggregate(lines: DataFrame) -> DataFrame:
         "l_linestatus",
         F.col("sum_qty").cast("double").alias("sum_qty"),
         base.alias("sum_base_price"),
-        units_to_double(F.col("_disc"), 4).alias("sum_disc_price"),
-        units_to_double(F.col("_charge"), 6).alias("sum_charge"),
+        units_to_double(F.col("_disc"), REVENUE_SCALE).alias("sum_disc_price"),
+        units_to_double(F.col("_charge"), CHARGE_SCALE).alias("sum_charge"),
         (F.col("sum_qty") / F.col("count_order")).alias("avg_qty"),
         (base / F.col("count_order")).alias("avg_price"),
-        (units_to_double(F.col("_points"), 2) / F.col("count_order")).alias("avg_disc"),
+        (units_to_double(F.col("_points"), RATE_SCALE) / F.col("count_order")).alias("avg_disc"),
         "count_order",
     )
 
@@ -152,7 +155,7 @@ def revenue_by_order(spark: SparkSession, root: str, fmt: str = "parquet") -> Da
     """Discounted revenue per order key over all of its lines."""
     lines = _tables(spark, root, fmt)("order_lines")
     return revenue_units(lines, ["l_orderkey"]).select(
-        "l_orderkey", units_to_double(F.col("_units"), 4).alias("revenue")
+        "l_orderkey", units_to_double(F.col("_units"), REVENUE_SCALE).alias("revenue")
     )
 
 
@@ -160,7 +163,7 @@ def total_revenue(spark: SparkSession, root: str, fmt: str = "parquet") -> DataF
     """Discounted revenue over all lines; 0 on an empty table."""
     lines = _tables(spark, root, fmt)("order_lines")
     total = F.coalesce(exact_sum(disc_price_units()), F.lit(0).cast("decimal(38,0)"))
-    return lines.agg(units_to_double(total, 4).alias("total"))
+    return lines.agg(units_to_double(total, REVENUE_SCALE).alias("total"))
 
 
 def pricing_summary_all_dates(spark: SparkSession, root: str, fmt: str = "parquet",
@@ -196,7 +199,7 @@ def supplier_line_share(spark: SparkSession, root: str, fmt: str = "parquet") ->
         "l_suppkey",
         "s_name",
         F.col("_lines").alias("lines"),
-        units_to_double(F.col("_units"), 4).alias("revenue"),
+        units_to_double(F.col("_units"), REVENUE_SCALE).alias("revenue"),
         (F.col("_lines") / F.lit(float(total) if total else float("nan"))).alias("share"),
     )
 
@@ -326,8 +329,8 @@ def line_pricing(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     return lines.select(
         "l_orderkey",
         "l_linenumber",
-        units_to_double(disc_price_units(), 4).alias("disc_price"),
-        units_to_double(charge_units(), 6).alias("charge"),
+        units_to_double(disc_price_units(), REVENUE_SCALE).alias("disc_price"),
+        units_to_double(charge_units(), CHARGE_SCALE).alias("charge"),
     )
 
 
@@ -379,7 +382,7 @@ def order_revenue_after(spark: SparkSession, root: str, day=CUTOFF_DAY, fmt: str
     """Per order placed before ``day``: revenue and count of its lines shipped after it."""
     t = _tables(spark, root, fmt)
     return _revenue_after(t, day).select(
-        "o_orderkey", units_to_double(F.col("_units"), 4).alias("revenue"),
+        "o_orderkey", units_to_double(F.col("_units"), REVENUE_SCALE).alias("revenue"),
         F.col("_lines").alias("line_count"),
     )
 
@@ -405,7 +408,7 @@ def top_unshipped_orders(spark: SparkSession, root: str, day=CUTOFF_DAY, k: int
         _revenue_after(t, day)
         .select(
             "o_orderkey", "o_custkey", "o_orderdate", "o_shippriority",
-            units_to_double(F.col("_units"), 4).alias("revenue"),
+            units_to_double(F.col("_units"), REVENUE_SCALE).alias("revenue"),
         )
         .orderBy(F.desc("revenue"), F.asc("o_orderkey"))
         .limit(k)
@@ -469,10 +472,14 @@ def monthly_shipments(spark: SparkSession, root: str, names=NATIONS, fmt: str =
     """Monthly line counts for customers of the named nations, sorted by month, nation."""
     t = _tables(spark, root, fmt)
     nations = t("countries").where(F.col("n_name").isin(list(names)))
-    per_order = t("order_lines").groupBy("l_orderkey", month_of("l_shipdate").alias("month")).agg(
+    # the orders of the named nations first: only their lines are grouped
+    orders = t("order_heads").select("o_orderkey", "o_custkey").join(
+        customer_nations(t("customers"), nations), F.col("o_custkey") == F.col("c_custkey")
+    ).select("o_orderkey", "n_nationkey", "n_name")
+    lines = t("order_lines").select("l_orderkey", month_of("l_shipdate").alias("month"))
+    out = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey")).groupBy("n_nationkey", "n_name", "month").agg(
         F.count(F.lit(1)).alias("count")
     )
-    out = sums_by_nation(per_order, t("order_heads"), t("customers"), nations, ["count"], ("month",))
     return _finish(out.orderBy("month", "n_nationkey"), output, mode)
 
 
@@ -480,11 +487,11 @@ def monthly_revenue_by_nation(spark: SparkSession, root: str, fmt: str = "parque
     """Line count and discounted revenue per customer nation and ship month."""
     t = _tables(spark, root, fmt)
     out = monthly_units_by_nation(t("order_lines"), t("order_heads"), t("customers"), t("countries"))
-    return out.select("n_nationkey", "n_name", "month", "lines", units_to_double(F.col("_units"), 4).alias("revenue"))
+    return out.select("n_nationkey", "n_name", "month", "lines", units_to_double(F.col("_units"), REVENUE_SCALE).alias("revenue"))
 
 
 def monthly_units_by_nation(lines: DataFrame, heads: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
-    """``lines`` and exact revenue (``_units`` of 1e-4) per customer nation and ship month."""
+    """``lines`` and exact revenue (``_units`` of 1e-6) per customer nation and ship month."""
     per_order = lines.groupBy("l_orderkey", month_of("l_shipdate").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"), exact_sum(disc_price_units()).alias("_units")
     )
@@ -503,7 +510,7 @@ def top_customers_by_revenue(spark: SparkSession, root: str, k: int = 20, fmt: s
         F.sum("_units").alias("_units"), F.count(F.lit(1)).alias("orders")
     )
     top = per_cust.select(
-        "o_custkey", units_to_double(F.col("_units"), 4).alias("revenue"), "orders"
+        "o_custkey", units_to_double(F.col("_units"), REVENUE_SCALE).alias("revenue"), "orders"
     ).orderBy(F.desc("revenue"), F.asc("o_custkey")).limit(k)
     named = lookup_or_default(top, t("customers"), "o_custkey", "c_custkey", "c_name", "NA")
     return named.select("o_custkey", "c_name", "revenue", "orders").orderBy(

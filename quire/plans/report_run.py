@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.plans import orders
+from quire.session import scratch_path
+from quire.sources.tables import SCHEMAS, read_table
 from quire.sources.writers import write_result
 
 #: Each report and the SQL order of its rows.
@@ -46,6 +48,12 @@ def report_run(spark: SparkSession, root: str, fmt: str = "stock-text", output:
     ``fmt`` is a format of :func:`quire.sources.tables.read_table`.  With ``output``, each
     report is also written to a folder of its name there, as ``(3,CANADA,12)`` lines.
     """
+    if fmt.endswith("text"):
+        # seven reports read the same tables; the text is parsed once
+        parsed = scratch_path(spark, "report-tables")
+        for name in SCHEMAS:
+            read_table(spark, root, name, fmt).write.parquet(f"{parsed}/{name}.parquet")
+        root, fmt = parsed, "parquet"
     results = []
     for report, order in REPORTS.items():
         rows = report(spark, root, fmt=fmt)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions.dates import trimmed
-from quire.functions.money import disc_price_units, exact_sum, units_to_double
+from quire.functions.money import REVENUE_SCALE, disc_price_units, exact_sum, units_to_double
 from quire.plans.feed import new_feed_rows
 from quire.plans.orders import monthly_units_by_nation
 from quire.session import scratch_path
@@ -41,7 +41,7 @@ def monthly_revenue_restatement(spark: SparkSession, root: str, fmt: str = "parq
 
     def figures(flag: str, lines: str, revenue: str) -> list:
         units = F.when(F.col(flag), F.col("_units")).otherwise(F.lit(0))
-        return [F.count_if(F.col(flag)).alias(lines), units_to_double(exact_sum(units), 4).alias(revenue)]
+        return [F.count_if(F.col(flag)).alias(lines), units_to_double(exact_sum(units), REVENUE_SCALE).alias(revenue)]
 
     return seen.groupBy("month").agg(
         *figures("_closed", "closed_lines", "closed_revenue"), *figures("_today", "lines", "revenue")
@@ -71,11 +71,11 @@ def monthly_report_refresh(spark: SparkSession, root: str, table: str | None = N
     none = F.lit(0)
     lines_before, units_before = F.coalesce("_l", none), F.coalesce("_u", none)
     lines_after = lines_before + F.coalesce("_more_l", none)
-    revenue_after = units_to_double(units_before + F.coalesce("_more_u", none), 4)
+    revenue_after = units_to_double(units_before + F.coalesce("_more_u", none), REVENUE_SCALE)
     group = ["n_nationkey", "n_name", "month"]
     if output is not None:
         both.select(*group, lines_after.alias("lines"), revenue_after.alias("revenue")).write.parquet(output)
     return both.where(F.col("_more_l").isNotNull()).select(
         *group, lines_before.alias("lines_before"), lines_after.alias("lines_after"),
-        units_to_double(units_before, 4).alias("revenue_before"), revenue_after.alias("revenue_after"),
+        units_to_double(units_before, REVENUE_SCALE).alias("revenue_before"), revenue_after.alias("revenue_after"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions.dates import day_of, month_of
-from quire.functions.money import price_cents, units_to_double
+from quire.functions.money import REVENUE_SCALE, price_cents, units_to_double
 from quire.operators.frames import moving_sums
 from quire.operators.intervals import open_counts
 from quire.operators.joins import sized_broadcast
@@ -28,9 +28,9 @@ def supplier_revenue_trend(spark: SparkSession, root: str, days: int = 30, fmt:
     frames = {"_last": (days - 1, 0), "_before": (2 * days - 1, days)}
     sums = moving_sums(daily.drop("_lines"), "l_suppkey", "ship_day", "_units", frames)
     return sums.select(
-        "l_suppkey", "ship_day", units_to_double(F.col("_units"), 4).alias("revenue"),
-        units_to_double(F.col("_last"), 4).alias("last_30"),
-        F.coalesce(units_to_double(F.col("_before"), 4), F.lit(0.0)).alias("before_30"),
+        "l_suppkey", "ship_day", units_to_double(F.col("_units"), REVENUE_SCALE).alias("revenue"),
+        units_to_double(F.col("_last"), REVENUE_SCALE).alias("last_30"),
+        F.coalesce(units_to_double(F.col("_before"), REVENUE_SCALE), F.lit(0.0)).alias("before_30"),
     )
 
 
@@ -113,7 +113,7 @@ def revenue_subtotals(spark: SparkSession, root: str, fmt: str = "parquet") -> D
         [["month"], ["month", "n_regionkey"], ["month", "n_regionkey", "n_nationkey"]], "month", "n_regionkey", "n_nationkey"
     ).agg(
         F.sum("_lines").alias("lines"), F.sum("_units").alias("units"), F.count(F.lit(1)).alias("customers")
-    ).select("n_regionkey", "n_nationkey", "month", "lines", units_to_double(F.col("units"), 4).alias("revenue"), "customers")
+    ).select("n_regionkey", "n_nationkey", "month", "lines", units_to_double(F.col("units"), REVENUE_SCALE).alias("revenue"), "customers")
 
 
 # ---------------------------------------------------------------------------------------

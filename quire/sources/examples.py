@@ -62,11 +62,16 @@ def example_rejects(lines: DataFrame, column: str = "line") -> DataFrame:
     return t.where((F.size("_tok") >= 2) & (F.get("_tok", 0) != "") & ~F.col("_ok")).select(column)
 
 
-def doc_number(doc_id="doc_id") -> Column:
-    """The integer formed by all decimal digits of the id, in order (0 when none)."""
+def doc_number_modulo(divisor: int, doc_id="doc_id") -> Column:
+    """The integer formed by all decimal digits of the id, in order (0 when none), modulo
+    ``divisor`` (below 10**9).  The digits are taken in groups, so there may be any number."""
     c = F.col(doc_id) if isinstance(doc_id, str) else doc_id
-    digits = F.regexp_replace(c, "[^0-9]", "")
-    return F.coalesce(F.when(digits != "", digits.try_cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)"))
+    groups = F.regexp_extract_all(F.regexp_replace(c, "[^0-9]", ""), F.lit("([0-9]{1,9})"), 1)
+    rest = F.aggregate(
+        groups, F.lit(0).cast("long"),
+        lambda r, g: (r * F.pow(F.lit(10.0), F.length(g)).cast("long") + g.cast("long")) % F.lit(divisor),
+    )
+    return F.coalesce(rest, F.lit(0).cast("long"))
 
 
 def parse_models(lines: DataFrame, column: str = "line", model_col: str = "model_id") -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from quire.functions.dates import day_of
-from quire.functions.money import disc_price_units, units_to_double
+from quire.functions.money import REVENUE_SCALE, disc_price_units, units_to_double
 from quire.streaming.sink import CommittedBatches
 
 #: A time after all events.
@@ -181,7 +181,7 @@ def revenue_postings(lines: DataFrame, output: str, checkpoint: str, days: int =
 
 def made_postings(spark: SparkSession, output: str) -> DataFrame:
     made = CommittedBatches(output).read(spark, "postings", _schema(spark, POSTINGS))
-    return made.select("ship_day", "posted_on", "late", "lines", units_to_double(F.col("units"), 4).alias("revenue"))
+    return made.select("ship_day", "posted_on", "late", "lines", units_to_double(F.col("units"), REVENUE_SCALE).alias("revenue"))
 
 
 def order_shipments(heads: DataFrame, lines: DataFrame, output: str, checkpoint: str, days: int = 30,

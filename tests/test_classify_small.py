@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from quire.operators import sgd
 from quire.plans import classify
-from quire.sources.examples import doc_number, parse_examples, parse_models
+from quire.sources.writers import latest_version
+from quire.sources.examples import doc_number_modulo, parse_examples, parse_models
 
 
 def examples(spark, *lines):
@@ -111,8 +112,11 @@ def test_parsing_rules(spark):
     mod = spark.createDataFrame([(0, " (12,-2.3329E-8) "), (0, "(13,0.0028)"), (1, "(x,1)"), (1, "(5,1,2)")],
                                 "model_id int, line string")
     assert sorted(tuple(r) for r in parse_models(mod).collect()) == [(0, 12, -2.3329e-8), (0, 13, 0.0028)]
-    nums = spark.createDataFrame([("msg-012-000000034",), ("none",)], "doc_id string")
-    assert [int(r[0]) for r in nums.select(doc_number("doc_id")).collect()] == [12000000034, 0]
+    long = "9" * 25 + "-" + "1234567" * 5
+    nums = spark.createDataFrame([("msg-012-000000034",), ("none",), (long,), (None,)], "doc_id string")
+    for m in (5, 8, 999_999_937):
+        expected = [12000000034 % m, 0, int(long.replace("-", "")) % m, 0]
+        assert [r[0] for r in nums.select(doc_number_modulo(m)).collect()] == expected
 
 
 def test_exported_model_reads_back(spark, sf, workdir):
@@ -129,7 +133,7 @@ def test_ensemble_models_written_one_file_each(spark, sf, workdir):
     trained = classify.train_spam_ensemble(spark, sf, output=out)
     back = classify.read_model_folder(spark, out)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, trained.collect()))
-    files = spark.read.text(out).select(F.input_file_name().alias("f")).distinct().count()
+    files = spark.read.text(latest_version(spark, out)).select(F.input_file_name().alias("f")).distinct().count()
     assert files == 3
 
 

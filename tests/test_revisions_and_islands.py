@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from quire.functions.money import REVENUE_SCALE
 from quire.plans import bayes, feed, graph, orders, report_run, revisions
 from quire.sources.tables import SCHEMAS, STOCK_NAMES, read_parquet_table, write_text_table
 
@@ -19,7 +20,7 @@ def test_refresh_equals_report_over_merged_table(spark, sf, workdir):
     feed.merge_line_feed(spark, sf, table)
     lookups = [read_parquet_table(spark, sf, t) for t in ("order_heads", "customers", "countries")]
     after = orders.monthly_units_by_nation(spark.read.parquet(table), *lookups)
-    want = {(r["n_nationkey"], r["month"]): (r["lines"], float(r["_units"]) / 1e4) for r in after.collect()}
+    want = {(r["n_nationkey"], r["month"]): (r["lines"], float(r["_units"]) / 10**REVENUE_SCALE) for r in after.collect()}
     assert {(r["n_nationkey"], r["month"]): (r["lines"], r["revenue"])
             for r in spark.read.parquet(output).collect()} == want
     got = changed.collect()
