@@ -239,12 +239,16 @@ def toxicity(model: tuple[np.ndarray, float], text: str | Column = "text") -> Co
 
     @F.arrow_udf("double")
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = weights != 0
+        known, last = weights != 0, np.zeros(len(weights), dtype=np.int32)
         for texts in batches:
             sums = []
             for data in texts.to_pylist():
                 buckets = ngram_buckets(data)
-                sums.append(weights[np.unique(buckets[known[buckets]])].sum() + base)
+                buckets = buckets[known[buckets]]
+                # each bucket counts once, at its last place in the text
+                places = np.arange(len(buckets), dtype=np.int32)
+                last[buckets] = places
+                sums.append(weights[buckets[last[buckets] == places]].sum() + base)
             yield pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, dtype=np.float64), -30, 30))))
 
     return of(utf8(text))
