@@ -2,10 +2,10 @@
 
 A text is reduced to its words (lower-cased letters, digits and non-ASCII characters) with
 single blanks between them, so that marks and line ends never hide a phrase.  Exact phrases
-come first; then the license families below, each in a number of wordings, give a few
-hundred regular expressions in order of priority.  A rule is tried only if its keyword, which
-every match of it contains, is in the text.  Of overlapping detections one that lies inside a detection of a higher priority
-is dropped; exact phrases always stay.
+come first; then sentences of license texts and the license names below, each name in a number
+of wordings, give a few hundred regular expressions in order of priority.  A rule is tried only
+if its keyword, which every match of it contains, is in the text.  A detection that lies inside
+one of a higher priority is dropped; exact phrases always stay.
 
 Null and empty texts have no words and no detections.  Rows are judged one by one.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +29,48 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Label, keyword and name pattern of each license family; names are written as words.  Every
-#: name has the keyword in it; blanks around a keyword stand for the ends of its word.
+#: How a version follows a name: "version 2", "v2" or just "2".
+_V = r"(?: version| v|v)? ?"
+#: What notices put between the name of a GNU license and its version.
+_FSF = r"(?: as published by the free software foundation)?(?: either)?"
+
+#: Label, keyword and name pattern of licenses whose name says the version; such a name is a
+#: detection wherever it stands.  Names are written as words.  Every name has the keyword in
+#: it; blanks around a keyword stand for the ends of its word.
+VERSIONED = (
+    ("agpl-3", "affero", r"(?:gnu )?affero (?:general public licen[sc]e|gpl)" + _FSF + _V + r"3(?: 0)?"),
+    ("agpl-3", "agpl", r"(?:gnu )?agpl" + _V + r"3(?: 0)?"),
+    ("lgpl-3", "lesser general", r"(?:gnu )?lesser general public licen[sc]e" + _FSF + _V + r"3(?: 0)?"),
+    ("lgpl-3", "lgpl", r"(?:gnu )?lgpl" + _V + r"3(?: 0)?"),
+    ("lgpl-2.1", "lesser general", r"(?:gnu )?lesser general public licen[sc]e" + _FSF + _V + r"2 1"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl" + _V + r"2 1"),
+    ("lgpl-2", "library general", r"(?:gnu )?library general public licen[sc]e" + _FSF + _V + r"2(?: 0)?"),
+    ("lgpl-2", "lgpl", r"(?:gnu )?lgpl" + _V + r"2(?: 0)?"),
+    ("gpl-3", "general public", r"(?:gnu )?general public licen[sc]e" + _FSF + _V + r"3(?: 0)?"),
+    ("gpl-3", "gpl", r"(?:gnu )?gpl" + _V + r"3(?: 0)?"),
+    ("gpl-2", "general public", r"(?:gnu )?general public licen[sc]e" + _FSF + _V + r"2(?: 0)?"),
+    ("gpl-2", "gpl", r"(?:gnu )?gpl" + _V + r"2(?: 0)?"),
+    ("apache-2", "apache", r"apache(?: software)? licen[sc]e" + _V + r"2(?: 0)?"),
+    ("apache-1.1", "apache", r"apache(?: software)? licen[sc]e" + _V + r"1 1"),
+    ("mpl-2", "mozilla", r"mozilla public licen[sc]e" + _V + r"2(?: 0)?"),
+    ("mpl-2", "mpl", r"mpl" + _V + r"2 0"),
+    ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e" + _V + r"1 1"),
+    ("epl-2", "eclipse", r"eclipse public licen[sc]e" + _V + r"2(?: 0)?"),
+    ("epl-1", "eclipse", r"eclipse public licen[sc]e" + _V + r"1(?: 0)?"),
+    ("artistic-2", "artistic", r"artistic licen[sc]e" + _V + r"2(?: 0)?"),
+)
+
+#: The same for names that need a wording around them.
 FAMILIES = (
-    ("agpl-3", "affero", r"(?:gnu )?affero (?:general public|gpl)(?: license)?(?: version)?(?: v?3)?"),
-    ("lgpl", "lesser", r"(?:gnu )?lesser general public"),
-    ("lgpl", "lgpl", r"(?:gnu )?lgpl(?: v?[23](?: [01])?)?"),
-    ("gpl-3", "gpl", r"(?:gnu )?gpl ?v?3(?: 0)?"),
-    ("gpl-2", "gpl", r"(?:gnu )?gpl ?v?2(?: 0)?"),
+    ("agpl", "affero", r"(?:gnu )?affero general public"),
+    ("agpl", "agpl", r"(?:gnu )?agpl"),
+    ("lgpl", "lesser general", r"(?:gnu )?lesser general public"),
+    ("lgpl", "library general", r"(?:gnu )?library general public"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
     ("gpl", "general public", r"(?:gnu )?general public"),
+    ("gpl", " gpl ", r"(?:gnu )?gpl"),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation"),
-    ("apache-2", "apache", r"apache(?: software)?(?: license)?(?: version)? ?v?2(?: 0)?"),
-    ("apache-1.1", "apache", r"apache(?: software)?(?: license)?(?: version)? ?v?1 1"),
+    ("apache-2", "apache", r"apache ?v?2(?: 0)?"),
     ("apache", "apache", r"apache(?: software)?"),
     ("mit-0", " mit ", r"mit (?:no attribution|0)"),
     ("mit", " mit ", r"mit"),
@@ -50,15 +81,13 @@ FAMILIES = (
     ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)"),
     ("bsd", "bsd", r"bsd"),
     ("isc", " isc ", r"isc"),
-    ("mpl-2", "mozilla", r"mozilla public(?: license)?(?: version)? ?v?2(?: 0)?"),
     ("mpl", "mozilla", r"mozilla public"),
     ("epl", "eclipse", r"eclipse public"),
     ("cddl", "development and distribution", r"common development and distribution"),
     ("eupl", "european union", r"european union public"),
-    ("artistic-2", "artistic", r"artistic(?: license)? ?v?2(?: 0)?"),
-    ("artistic", "artistic", r"artistic"),
     ("zlib", "zlib", r"zlib(?: libpng)?"),
-    ("boost", " boost ", r"boost(?: software)?"),
+    ("boost", "boost software", r"boost software"),
+    ("boost", "bsl 1 0", r"bsl 1 0"),
     ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("postgresql", "postgresql", r"postgresql"),
@@ -80,22 +109,57 @@ FAMILIES = (
     ("cc-by", "commons attribution", r"creative commons attribution"),
 )
 
+#: Names that are ordinary words too: they count only in a notice that says "license".
+ORDINARY = (
+    ("artistic", " artistic ", r"artistic"),
+    ("boost", " boost ", r"boost"),
+)
+
 #: How a notice names a license, surest first, with the score of each wording.
 WORDINGS = (
     (1.0, r"spdx license identifier {name}(?: (?:only|or later))?"),
-    (0.95, r"licen[sc]ed (?:to you )?under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[sc]e)?(?: version [1-4](?: [0-9])?)?"),
-    (0.95, r"(?:released|distributed|available|published|shared) under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[sc]e)?(?: version [1-4](?: [0-9])?)?"),
-    (0.9, r"(?:subject to|under) the (?:terms of the )?{name} licen[sc]e(?: version [1-4](?: [0-9])?)?"),
-    (0.8, r"{name} licen[sc]e(?: version [1-4](?: [0-9])?)?"),
+    (0.95, r"licen[sc]ed (?:to you )?under (?:the )?(?:terms of (?:the )?)?{name}{maybe_license}"),
+    (0.95, r"(?:released|distributed|available|published|shared) under (?:the )?(?:terms of (?:the )?)?{name}{maybe_license}"),
+    (0.9, r"(?:subject to|under) the (?:terms of (?:the )?)?{name}{license}"),
+)
+#: Wordings that ordinary words may form by chance.
+SHORT_WORDINGS = (
+    (0.8, r"{name}{license}"),
     (0.8, r"licen[sc]e {name}"),
 )
 
-#: Sentences of license texts and notices that name no family: label, score, keyword and wording.
-SENTENCES = (
-    ("mit", 0.9, "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("bsd", 0.9, "redistribution and use", r"redistribution and use in source and binary forms with or without modification"),
-    ("isc", 0.9, "permission to use", r"permission to use copy modify and or distribute this software for any purpose"),
-    ("gpl", 0.9, "program is free software", r"this program is free software you can redistribute it and or modify it"),
+#: Sentences that stand in the full text of a license or in its standard notice: label, keyword
+#: and wording.
+SIGNATURES = (
+    ("boost", "person or organization", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("ofl-1.1", "font software", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("bsd-3-clause", "endorse or promote", r"names? of (?:its|the|any) contributors may be used to endorse or promote products derived from this software"),
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms with or without modification"),
+    ("postgresql", "written agreement", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("isc", "permission to use", r"permission to use copy modify and or distribute this software for any purpose"),
+    ("gpl", "program is free software", r"this program is free software you can redistribute it and or modify it"),
+    ("lgpl", "library is free software", r"this library is free software you can redistribute it and or modify it"),
+    ("gpl-3", "29 june 2007", r"gnu general public license version 3 29 june 2007"),
+    ("gpl-2", "june 1991", r"gnu general public license version 2 june 1991"),
+    ("lgpl-2.1", "february 1999", r"gnu lesser general public license version 2 1 february 1999"),
+    ("lgpl-3", "29 june 2007", r"gnu lesser general public license version 3 29 june 2007"),
+    ("agpl-3", "19 november 2007", r"gnu affero general public license version 3 19 november 2007"),
+    ("apache-2", "january 2004", r"apache license version 2 0 january 2004"),
+    ("mpl-2", "source code form", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("epl-2", "eclipse public license", r"accompanying program is provided under the terms of this eclipse public license"),
+    ("zlib", "altered source versions", r"altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("openssl", "openssl toolkit", r"this product includes software developed by the openssl project for use in the openssl toolkit"),
+    ("artistic-2", "artistic license", r"copyright holder allows you to use copy modify and distribute this package under the artistic license"),
+    ("cc0", "waives", r"affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("cc-by", "international public license", r"bound by the terms and conditions of this creative commons attribution [1-4] [05] international public license"),
+    ("cc-by-sa", "international public license", r"bound by the terms and conditions of this creative commons attribution sharealike [1-4] [05] international public license"),
+)
+
+#: Short statements, tried last: label, score, keyword and wording.
+STATEMENTS = (
     ("public-domain", 0.8, "the public domain", r"(?:dedicated to|released into|in) the public domain"),
     ("cc-by-nc", 0.9, "cc by nc", r"cc by nc"),
     ("cc-by", 0.7, "cc by", r"cc by"),
@@ -106,12 +170,18 @@ SENTENCES = (
 @cache
 def rules() -> list[tuple[int, str, float, bytes, re.Pattern]]:
     """All rules as priority, label, score, keyword and pattern, highest priority first."""
-    made = [
-        (label, score, keyword, wording.format(name=f"(?:{name})"))
-        for score, wording in WORDINGS
-        for label, keyword, name in FAMILIES
-    ]
-    made += [(label, score, keyword, wording) for label, score, keyword, wording in SENTENCES]
+    version = r"(?: version [1-4](?: [0-9])?)?"
+    sure, maybe = r" licen[sc]e" + version, r"(?: licen[sc]e)?" + version
+    made = [(label, 0.9, keyword, wording) for label, keyword, wording in SIGNATURES]
+    for score, wording in WORDINGS + SHORT_WORDINGS:
+        named = [(f, "(?: licen[sc]e)?", "(?: licen[sc]e)?") for f in VERSIONED] + [(f, maybe, sure) for f in FAMILIES]
+        if (score, wording) in WORDINGS:
+            named += [(f, sure, sure) for f in ORDINARY]
+        made += [
+            (label, score, keyword, wording.format(name=f"(?:{name})", maybe_license=after_verb, license=after))
+            for (label, keyword, name), after_verb, after in named
+        ]
+    made += [(label, score, keyword, wording) for label, score, keyword, wording in STATEMENTS]
     return [
         (priority, label, score, keyword.encode(), re.compile(rb"(?<= )" + pattern.encode() + rb"(?= )"))
         for priority, (label, score, keyword, pattern) in enumerate(made, start=1)
@@ -156,10 +226,12 @@ def detect(data: bytes | None, phrases: dict[str, str] = PHRASES) -> tuple[int,
         if not priority or not any(p < priority and end <= far for p, far in reach.items()):
             standing.append((start, end, priority, label, score))
         reach[priority] = max(end, reach.get(priority, 0))
+    begins = np.cumsum([1, *(len(w) + 1 for w in words)])
+    first = np.searchsorted(begins, [d[0] for d in standing]).tolist()
+    after = np.searchsorted(begins, [d[1] for d in standing]).tolist()
     return len(words), [
-        dict(word=joined.count(b" ", 0, start) - 1, words=joined.count(b" ", start, end) + 1, label=label,
-             score=score, exact=not priority)
-        for start, end, priority, label, score in standing
+        dict(word=word, words=end - word, label=label, score=score, exact=not priority)
+        for word, end, (_, _, priority, label, score) in zip(first, after, standing)
     ]
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 from itertools import combinations
 
@@ -198,10 +199,37 @@ def test_license_rules():
     assert len(licenses.rules()) > 200
     assert labels("Licensed under the Apache License, Version 2.0") == [("apache-2", False), ("apache-2", True)]
     assert labels("SPDX-License-Identifier: BSD-3-Clause") == [("bsd-3-clause", False)]
-    assert labels("released under the GNU General Public License version 3") == [("gpl", False)]
+    assert labels("released under the GNU General Public License version 3") == [("gpl-3", False)]
+    for text in ("under the terms of the GNU GPL version 3", "GPLv3", "SPDX-License-Identifier: GPL-3.0-or-later",
+                 "modify it under the terms of the GNU General Public License as published by the Free Software "
+                 "Foundation, either version 3 of the License, or (at your option) any later version"):
+        assert labels(text) == [("gpl-3", False)], text
+    assert labels("distributed under the GNU Lesser General Public License v2.1") == [("lgpl-2.1", False)]
+    assert labels("licensed under the Artistic License") == [("artistic", False)]
+    for text in ("the artistic license taken by the director", "we boost license sales", "released under boost pressure"):
+        assert labels(text) == [], text
     assert labels("we ate under the mit licensed tree") == []
 
 
+def test_phrase_places_and_many_detections(spark, sf):
+    texts = [r["text"] or "" for r in spark.read.parquet(f"{sf}/documents.parquet").select("text").collect()]
+    texts += random_texts(300) + ["cc by nc cc by nc", "Under  the MIT-license é", "x under the mit licensed"]
+    found = 0
+    for text in texts:
+        words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text))
+        wanted = sorted(
+            (i, len(p.split()), label) for p, label in licenses.PHRASES.items()
+            for i in range(len(words)) if words[i : i + len(p.split())] == p.split()
+        )
+        n, got = licenses.detect(text.encode())
+        assert n == len(words) and sorted((d["word"], d["words"], d["label"]) for d in got if d["exact"]) == wanted
+        found += len(wanted)
+    assert found
+    started = time.process_time()
+    assert len(licenses.detect(b"some words under the mit license " * 100_000)[1]) >= 100_000
+    assert time.process_time() - started < 30
+
+
 def test_every_license_rule_needs_only_its_own_words():
     r = random.Random(4)
 
