@@ -332,10 +332,10 @@ def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def train_sharded(examples: DataFrame, order: list[Column], shard: Column,
-                  block_rows: int = sgd.BLOCK_ROWS) -> DataFrame:
+                  block_rows: int = sgd.BLOCK_ROWS, rate: float = sgd.RATE) -> DataFrame:
     """``(feature, weight)``: one-pass chains per ``shard`` value in ``order``, averaged
     over the non-empty shards."""
-    weights = sgd.train_one_pass(examples, order, shard, block_rows=block_rows)
+    weights = sgd.train_one_pass(examples, order, shard, rate, block_rows=block_rows)
     used = examples.select(shard.alias("_s")).distinct().count()
     return sgd.shard_average(weights, max(used, 1))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import ranking
 from quire.operators.components import connected_components
+from quire.operators.distances import link_distances
 from quire.operators.joins import hot_keys, split_join
 from quire.session import scratch_path
 from quire.sources import links
@@ -282,6 +283,17 @@ def link_suggestions_by_set(spark: SparkSession, root: str, k: int = TOP, rounds
     ).select("set_id", "pos", "node", "rank")
 
 
+def link_distance_by_set(spark: SparkSession, root: str) -> DataFrame:
+    """Per source set, every node that can be reached from it and the fewest links to it.
+
+    Sources that are neither head nor target of a line are ignored.
+    """
+    edges, vertices = _graph(spark, root)
+    nodes = vertices.select("node").unionByName(edges.select(F.col("dst").alias("node")))
+    seeds = read_parquet_table(spark, root, "seed_nodes").select(F.col("set_id").cast("int").alias("set_id"), "node")
+    return link_distances(edges, seeds.join(nodes, "node", "left_semi"))
+
+
 def pagerank_random_walk_estimate(spark: SparkSession, root: str, walkers: int = 128,
                                   damping: float = ranking.DAMPING, seed: int = 0) -> DataFrame:
     """PageRank estimated from ``walkers`` simulated random walks per head.

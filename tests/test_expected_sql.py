@@ -4,13 +4,13 @@ from importlib import resources
 
 import pytest
 
-from quire.plans import classify, events, feed, graph, orders, revisions, trends
+from quire.plans import buying, classify, events, feed, graph, orders, revisions, trends
 
 from .helpers import assert_same, duck
 
 SQL = {p.name[:-4]: p.read_text() for p in resources.files("quire.plans.sql").iterdir()
        if p.name.endswith(".sql")}
-MODULES = [orders, graph, classify, feed, revisions, events, trends]
+MODULES = [orders, graph, classify, feed, revisions, events, trends, buying]
 
 
 def job(name):
@@ -34,7 +34,7 @@ ODD = ["current_order_lines", "pricing_summary_all_dates", "ship_date_quality",
        "line_feed_rejects", "supplier_line_share", "orders_with_customer_name", "supplier_skew_profile",
        "suppliers_delaying_orders", "monthly_revenue_restatement", "purchases_after_errors",
        "supplier_revenue_trend", "order_backlog_by_month", "part_substitutes", "revenue_subtotals",
-       "event_props_profile"]
+       "event_props_profile", "customer_cohort_retention", "parts_bought_together"]
 
 
 @pytest.mark.parametrize("name", ODD)
