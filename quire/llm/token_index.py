@@ -4,7 +4,8 @@ Documents are encoded in ascending key order and written as shards.  A shard is
 file that holds the ids of its documents in a row, where each document starts, and a minimal
 perfect hash of its keys: every key has a slot of its own, no slot is unused, and the slot
 stores the document's place and a fingerprint of the key, so that a lookup costs a few array
-reads and a key that is not in the shard is refused.
+reads and a key that is not in the shard is refused.  A small table of the shards' key ranges
+says which shard to open.
 
 The hash keeps one bit array per level: a key is placed at the first level where no other
 key shares its position, and its slot is the number of bits set before it.
@@ -195,6 +196,47 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(documents, schema)
 
 
+def shard_key_ranges(spark: SparkSession, path: str) -> DataFrame:
+    """``(file, partition, number, first_key, last_key)`` of the shards at ``path``: a small table
+    to keep beside them.  Shards without keys are left out."""
+    schema = "file: string, partition: long, number: long, first_key: long, last_key: long"
+    names = [f.split(":")[0] for f in schema.split(", ")]
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, content in zip(*batch.columns):
+                shard = Shard(content.as_py())
+                keys = shard.keys[shard.known]
+                if len(keys):
+                    row = (file.as_py(), shard.partition, shard.number, int(keys[0]), int(keys[-1]))
+                    yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], names=names)
+
+    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(ranges, schema)
+
+
+def find_document(spark: SparkSession, ranges: DataFrame, key: int) -> list[int] | None:
+    """Token ids of the first document with ``key``, or None if there is none.
+
+    ``ranges`` is the table of :func:`shard_key_ranges`.  As the shards are in key order, only the
+    first one whose range holds the key is opened.
+    """
+    shard = ranges.where(F.lit(key).between(F.col("first_key"), F.col("last_key"))).orderBy("partition", "number").first()
+    if shard is None:
+        return None
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column(0):
+                opened = Shard(content.as_py())
+                place = opened.find(np.array([key], dtype="<i8"))[0]
+                if place >= 0:
+                    ids = pa.array([opened.document(place).tolist()], pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays([ids], names=["ids"])
+
+    found = spark.read.format("binaryFile").load(shard["file"]).select("content").mapInArrow(look, "ids: array<long>").first()
+    return found and found["ids"]
+
+
 def with_corpus_starts(documents: DataFrame) -> DataFrame:
     """Shard rows with ``start`` counted over the whole corpus instead of the shard."""
     sizes = documents.groupBy("partition", "number").agg(F.sum("n_tokens").alias("n"))

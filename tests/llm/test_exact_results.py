@@ -49,6 +49,20 @@ def test_perfect_hash_is_minimal_and_absent_keys_are_refused():
     assert (shard.find(keys[100:5000]) == -1).all()
 
 
+def test_a_key_is_found_by_opening_one_shard(spark, workdir):
+    texts = [(None, "no key"), *((k, f"text number {k}") for k in range(0, 120, 2)), (40, "a repeat"), (41, None)]
+    path = tokens.tokenizer_path(token_index.TOKENIZER)
+    token_index.write_token_shards(spark.createDataFrame(texts, "doc_id long, text string"), f"{workdir}/shards", path, shard_ids=60)
+    token_index.shard_key_ranges(spark, f"{workdir}/shards").write.parquet(f"{workdir}/ranges")
+    ranges, own = spark.read.parquet(f"{workdir}/ranges"), Tokenizer.from_file(path)
+    assert ranges.count() > 3
+    for key in (0, 38, 118):
+        wanted = own.encode(f"text number {key}", add_special_tokens=False).ids + [token_index.END_ID]
+        assert token_index.find_document(spark, ranges, key) == wanted
+    assert token_index.find_document(spark, ranges, 41) == [token_index.END_ID]
+    assert [token_index.find_document(spark, ranges, key) for key in (-5, 39, 500)] == [None] * 3
+
+
 def test_packing_is_gapless_and_near_the_bound(spark, sf):
     rows = packing.packed_documents(spark, sf).toPandas().sort_values(["sequence_id", "offset"])
     ends = rows.groupby("sequence_id").length.cumsum()
