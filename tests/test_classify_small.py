@@ -150,3 +150,27 @@ def test_training_resumes_from_written_rounds(spark, sf, workdir):
     first = weights(sgd.train_one_pass(ex, order, block_rows=400, state_dir=state))
     again = weights(sgd.train_one_pass(ex, order, block_rows=400, state_dir=state))
     assert first == again
+
+
+def test_blocks_stay_small_with_many_copies_and_long_lines(spark, workdir, monkeypatch):
+    monkeypatch.setattr(sgd, "BLOCK_VALUES", 200, raising=False)
+    rows = [("same", "spam", [1, 2, 2])] * 300 + [(f"x{i}", "ham", list(range(i % 7))) for i in range(100)]
+    ex = spark.createDataFrame(rows, "doc_id string, label string, features array<bigint>")
+    whole = weights(sgd.train_one_pass(ex.where("doc_id = 'same'"), [F.col("doc_id")], state_dir=workdir))
+    blocks = spark.read.parquet(f"{workdir}/blocks/*").groupBy("_block").agg(F.sum(F.size("features")).alias("n"))
+    assert blocks.agg(F.max("n")).first()[0] <= 2 * 200 + 6
+    w = {1: 0.0, 2: 0.0}
+    for _ in range(300):
+        step = 0.002 * (1 - 1 / (1 + math.exp(-(w[1] + 2 * w[2]))))
+        w = {1: w[1] + step, 2: w[2] + 2 * step}
+    assert whole == pytest.approx(w)
+
+
+def test_models_of_one_pass_equal_models_trained_alone(spark):
+    rows = [(i, "spam" if i % 3 else "ham", [i % 5, i % 11, i % 5], i % 2) for i in range(60)]
+    ex = spark.createDataFrame(rows, "doc_id long, label string, features array<bigint>, fold int")
+    models = [(0.002, 0), (0.002, 1), (0.5, 0)]
+    together = sgd.train_models(ex, [F.col("doc_id")], models, fold=F.col("fold")).collect()
+    for m, (rate, left_out) in enumerate(models):
+        alone = weights(sgd.train_one_pass(ex.where(F.col("fold") != left_out), [F.col("doc_id")], rate=rate))
+        assert {r["feature"]: r[f"w{m}"] for r in together if r["feature"] in alone} == alone
