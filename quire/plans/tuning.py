@@ -20,28 +20,31 @@ FOLDS = 5
 GOOD_PER_LOSS = 100
 
 
-def fold_models(examples: DataFrame, rate: float) -> DataFrame:
-    """``(fold, feature, weight)``: for each fold the sharded model of all other folds' examples.
+def fold_models(examples: DataFrame, rates: tuple[float, ...]) -> DataFrame:
+    """``(model_id, fold, feature, weight)``: for each rate (by its place in ``rates``) and fold the
+    sharded model of all other folds' examples.
 
-    The chains of all folds and shards are trained side by side.
+    All of them are trained in one pass over the examples.
     """
-    others = examples.withColumn("out", F.explode(F.array(*map(F.lit, range(FOLDS))))).where("out <> fold")
-    chain = F.col("out") * SHARDS + F.col("shard")
-    weights = sgd.train_one_pass(others, [F.col("doc_id"), F.col("_line")], chain, rate)
-    shards = others.groupBy(F.col("out").alias("fold")).agg(F.count_distinct("shard").alias("shards"))
-    summed = weights.groupBy(F.floor(F.col("shard") / SHARDS).cast("int").alias("fold"), "feature").agg(
-        F.sum("weight").alias("weight")
+    models = [(i, rate, fold) for i, rate in enumerate(rates) for fold in range(FOLDS)]
+    weights = sgd.train_models(
+        examples, [F.col("doc_id"), F.col("_line")], [(rate, fold) for _, rate, fold in models], F.col("shard"), F.col("fold")
     )
-    return summed.join(F.broadcast(shards), "fold").select("fold", "feature", (F.col("weight") / F.col("shards")).alias("weight"))
+    # at most one row per fold and shard
+    held = examples.select("fold", "shard").distinct().collect()
+    shards = [len({r["shard"] for r in held if r["fold"] != fold}) for fold in range(FOLDS)]
+    sums = weights.groupBy("feature").agg(*[F.sum(f"w{m}").alias(f"w{m}") for m in range(len(models))])
+    each = F.array(*[
+        F.struct(F.lit(i).alias("model_id"), F.lit(fold).alias("fold"), (F.col(f"w{m}") / max(shards[fold], 1)).alias("weight"))
+        for m, (i, _, fold) in enumerate(models)
+    ])
+    return sums.select("feature", F.explode(each).alias("m")).select("m.model_id", "m.fold", "feature", "m.weight")
 
 
 def held_out_scores(examples: DataFrame, rates: tuple[float, ...]) -> DataFrame:
     """``(model, spam, score)``: every example under each rate's model that has not seen it;
     ``model`` is the rate's place in ``rates``."""
-    models = None
-    for i, rate in enumerate(rates):
-        made = fold_models(examples, rate).select(F.lit(i).alias("model_id"), F.struct("fold", "feature").alias("feature"), "weight")
-        models = made if models is None else models.unionByName(made)
+    models = fold_models(examples, rates).select("model_id", F.struct("fold", "feature").alias("feature"), "weight")
     # a feature is looked up together with its example's fold
     own = F.transform("features", lambda f: F.struct(F.col("fold"), f.alias("feature")))
     ids = list(range(len(rates)))
