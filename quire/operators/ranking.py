@@ -68,8 +68,8 @@ def keep_settings(spark: SparkSession, state_dir: str, settings: str) -> None:
         raise ValueError(f"{state_dir} holds a run with {before}, not {settings}; use a new state folder")
 
 
-#: Columns of a written round (``prev`` is absent, so null, in the start state).
-STATE_DDL = "set_id int, node bigint, deg bigint, t double, prev double, rank double"
+#: Columns of a written round.
+STATE_DDL = "set_id int, node bigint, deg bigint, t double, rank double"
 
 
 def _read_round(spark: SparkSession, state_dir: str, k: int) -> DataFrame:
@@ -89,7 +89,7 @@ def last_completed_round(spark: SparkSession, state_dir: str, limit: int) -> int
 
 
 class Edges:
-    """Edges hash-partitioned by (source, salt) and kept for the rounds.
+    """Edges (``src``, ``dst`` and any further columns) hash-partitioned by (source, salt) and kept for the rounds.
 
     A source with more out-links than an average partition holds (E / P) is hot: its
     edges are spread over ``ceil(deg / (E / P))`` salts by a hash of the target, and its
@@ -99,7 +99,7 @@ class Edges:
 
     def __init__(self, edges: DataFrame, partitions: int | None = None):
         spark = edges.sparkSession
-        e = edges.select("src", "dst")
+        e = edges
         total = e.count()
         # about EDGES_PER_PARTITION edges per partition, at least one partition per core
         n = partitions or max(spark.sparkContext.defaultParallelism, -(-total // EDGES_PER_PARTITION))
@@ -114,7 +114,8 @@ class Edges:
             self._salt_count = count
         # a constant salt would be dropped from the join's keys and the edges dealt again each round
         self.keys = ["src", "_salt"] if self.salts else ["src"]
-        self.df = e.repartition(n, *self.keys).persist(StorageLevel.MEMORY_AND_DISK)
+        # sorted once here, or every round's join would sort the edges again
+        self.df = e.repartition(n, *self.keys).sortWithinPartitions(*self.keys).persist(StorageLevel.MEMORY_AND_DISK)
         # how the edges are dealt is known to the planner only once they are there
         self.df.count()
 
@@ -215,7 +216,7 @@ def run_rounds(
                 F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("dead"),
                 F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("change"),
             )
-            write_step(nxt, _round_path(state_dir, k))
+            write_step(nxt.select(*cols), _round_path(state_dir, k))
             got = seen.get
             held = got.get("dead") or 0.0
             state = _read_round(spark, state_dir, k)

@@ -1,5 +1,7 @@
 """Outputs take the place of earlier ones; fine rates and weights count in full."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,3 +56,16 @@ def test_endless_walks_are_an_error(spark):
     vertices = spark.createDataFrame([(1, 1), (2, 1)], "node long, deg long")
     with pytest.raises(RuntimeError):
         random_walk_ranks(edges, vertices, walkers=4, damping=1.0, max_steps=3)
+
+
+def test_walks_on_one_node_share_a_row(spark, workdir):
+    edges = spark.createDataFrame([(1, 2), (1, 3), (2, 1), (2, 9), (3, 1)], "src long, dst long")
+    vertices = spark.createDataFrame([(1, 2), (2, 2), (3, 1), (4, 0)], "node long, deg long")
+    ranks = random_walk_ranks(edges, vertices, walkers=2000, damping=0.5, state_dir=f"{workdir}/state")
+    written = [p for p in os.listdir(f"{workdir}/state") if p.startswith("walk")]
+    assert max(spark.read.parquet(f"{workdir}/state/{p}").count() for p in written) <= 4
+    exact = {n: 0.25 for n in (1, 2, 3, 4)}
+    for _ in range(60):
+        back = 0.125 + 0.5 * exact[4] / 4
+        exact = {1: back + 0.5 * (exact[2] / 2 + exact[3]), 2: back + 0.25 * exact[1], 3: back + 0.25 * exact[1], 4: back}
+    assert {r["node"]: r["rank"] for r in ranks.collect()} == pytest.approx(exact, rel=0.02)
