@@ -82,3 +82,15 @@ def test_orders_meet_their_lines_in_time(spark, workdir):
         met = [(n, d) for n, d in days if 0 <= (d - datetime.date.fromisoformat(ordered)).days <= 30]
         assert got.pop(key) == (len({n for n, _ in met}), min((d for _, d in met), default=None))
     assert not got
+
+
+def test_postings_are_summed_without_python(spark, workdir):
+    rows = [("2024-01-01", 10.0, 0.1, START), (None, None, None, timed.END)]
+    schema = "l_shipdate string, l_extendedprice double, l_discount double, l_loaded_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{workdir}/in")
+    stream = spark.readStream.schema(schema).parquet(f"{workdir}/in")
+    query = timed.revenue_postings(stream, f"{workdir}/out", f"{workdir}/checkpoint")
+    # one call of Python for each posting takes longer than all sums together
+    assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+    assert [tuple(r) for r in timed.made_postings(spark, f"{workdir}/out").collect()] == [
+        (START.date(), START.date() + datetime.timedelta(days=7), False, 1, 9.0)]
