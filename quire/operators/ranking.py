@@ -11,7 +11,9 @@ PageRank, 1/m on the m sources of a personalized set).  A round computes, per se
     dang   = sum of rank(u) over nodes with deg(u) = 0
     rank'(v) = d * in(v) + ((1 - d) + d * dang) * t(v)
 
-Rank sent to a node outside the state is lost.  Each round is written to a state folder
+Rank sent to a node that is no vertex is lost.  The state of plain PageRank holds every vertex.
+With edges that carry the out-degree of their target (:func:`edges_with_degrees`) it needs only the
+vertices that hold rank and grows as they reach others.  Each round is written to a state folder
 in the checkpoint root (or the caller's ``state_dir``), which cuts the lineage and lets a
 stopped run resume from its last completed round.  The edge table is hash-partitioned by
 source (salted for hot sources, see :class:`Edges`) once and persisted, so a round
@@ -140,13 +142,15 @@ def rank_round(edges: Edges, state: DataFrame, damping: float, dang: float | Dat
         "set_id", F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("share")
     )
     none_l, none_d = F.lit(None).cast("long"), F.lit(None).cast("double")
+    reached = F.col("dst_deg") if "dst_deg" in edges.df.columns else none_l
     sent = edges.df.join(edges.salted(shares), edges.keys).select(
         "set_id", F.col("dst").alias("node"), F.col("share").alias("c"),
-        none_l.alias("deg"), none_d.alias("t"), none_d.alias("prev"),
+        reached.alias("deg"), none_d.alias("t"), none_d.alias("prev"),
     )
     own = state.select("set_id", "node", F.lit(0.0).alias("c"), "deg", "t", F.col("rank").alias("prev"))
     met = own.unionByName(sent).groupBy("set_id", "node").agg(
-        F.sum("c").alias("inflow"), F.max("deg").alias("deg"), F.max("t").alias("t"), F.max("prev").alias("prev")
+        F.sum("c").alias("inflow"), F.max("deg").alias("deg"),
+        F.coalesce(F.max("t"), F.lit(0.0)).alias("t"), F.coalesce(F.max("prev"), F.lit(0.0)).alias("prev"),
     ).where(F.col("deg").isNotNull())
     d = float(damping)
     if isinstance(dang, DataFrame):
@@ -241,12 +245,18 @@ def uniform_start(vertices: DataFrame) -> DataFrame:
     )
 
 
+def edges_with_degrees(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``edges`` between vertices, with the out-degree of the target as ``dst_deg``."""
+    targets = vertices.select(F.col("node").alias("dst"), F.col("deg").alias("dst_deg"))
+    return edges.join(targets, "dst").select("src", "dst", "dst_deg")
+
+
 def personalized_start(vertices: DataFrame, sources: DataFrame) -> tuple[DataFrame, list[int]]:
     """Start state for personalized ranking of every set in ``sources(set_id, node)``.
 
     A set is accepted when all of its distinct sources are vertices; its m sources get
-    ``t = rank = 1/m`` and every other vertex 0.  Returns the state (one row per accepted
-    set and vertex, the size of the result itself) and the accepted set ids.
+    ``t = rank = 1/m``; every other vertex has rank 0 and no row until rank reaches it.
+    Returns the state (one row per accepted set and source) and the accepted set ids.
     """
     src = sources.select("set_id", "node").distinct()
     known = src.join(vertices.select("node", F.lit(True).alias("_known")), "node", "left")
@@ -264,14 +274,8 @@ def personalized_start(vertices: DataFrame, sources: DataFrame) -> tuple[DataFra
             "set_id", "node", F.element_at(share, F.col("set_id")).alias("t0")
         )
     )
-    # every (accepted set, vertex) pair is a row of the state: the size of the result
-    grid = vertices.select("node", "deg").withColumn(
-        "set_id", F.explode(F.array(*[F.lit(s) for s in ids]))
-    )
-    state = grid.join(teleport, ["set_id", "node"], "left").select(
-        "set_id", "node", "deg",
-        F.coalesce(F.col("t0"), F.lit(0.0)).alias("t"),
-        F.coalesce(F.col("t0"), F.lit(0.0)).alias("rank"),
+    state = vertices.select("node", "deg").join(teleport, "node").select(
+        "set_id", "node", "deg", F.col("t0").alias("t"), F.col("t0").alias("rank")
     )
     return state, ids
 

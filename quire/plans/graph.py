@@ -56,8 +56,12 @@ def personalized_ranks(edges: DataFrame, vertices: DataFrame, sources: DataFrame
     start, ids = ranking.personalized_start(vertices, sources)
     if not ids:
         return None, []
-    state, _ = ranking.run_rounds(edges, start, rounds, damping, set_ids=ids, state_dir=state_dir)
-    return state.select("set_id", "node", "rank"), ids
+    linked = ranking.edges_with_degrees(edges, vertices)
+    state, _ = ranking.run_rounds(linked, start, rounds, damping, set_ids=ids, state_dir=state_dir)
+    # vertices that no rank has reached are part of the result, with rank 0
+    every = vertices.select(F.explode(F.array(*[F.lit(s).cast("int") for s in ids])).alias("set_id"), "node")
+    ranks = every.join(state.select("set_id", "node", "rank"), ["set_id", "node"], "left")
+    return ranks.select("set_id", "node", F.coalesce("rank", F.lit(0.0)).alias("rank")), ids
 
 
 def source_teleport(sources: DataFrame, vertices: DataFrame) -> DataFrame:

@@ -144,3 +144,15 @@ def test_random_walk_estimate_meets_its_bounds(spark, data_dir):
     assert sum(abs(est[k] - exact[k]) for k in exact) <= 0.05
     big = [k for k in exact if exact[k] >= 10 / n]
     assert all(abs(est[k] - exact[k]) <= 0.1 * exact[k] for k in big)
+
+
+def test_personalized_rounds_hold_reached_nodes_only(spark, workdir):
+    # two chains without a link between them; 9 heads no line, so rank sent to it is lost
+    lines = [("1\t2",), ("2\t3\t9",), ("3",), ("5\t6",), ("6\t5",)]
+    edges, vertices = graph.link_graph(spark.createDataFrame(lines, "line string"))
+    sources = spark.createDataFrame([(4, 1), (7, 9)], "set_id int, node long")
+    ranks, ids = graph.personalized_ranks(edges, vertices, sources, 2, 0.5, state_dir=workdir)
+    assert ids == [4]
+    assert {r["node"]: r["rank"] for r in ranks.collect()} == {1: 0.5, 2: 0.25, 3: 0.125, 5: 0.0, 6: 0.0}
+    held = [spark.read.parquet(ranking.finished_step(spark, f"{workdir}/round-{k:05d}")).count() for k in range(3)]
+    assert held == [1, 2, 3]
