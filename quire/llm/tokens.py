@@ -3,19 +3,21 @@
 Byte-pair encoders first cut a text into words and then encode each word on its own, so the
 ids of a text are the ids of its words in a row.  :class:`Encoder` cuts Latin text with the
 tokenizer's own rule, keeps the ids of the words it has met and hands only new words to the
-``tokenizers`` library.  Texts with other characters go to the library whole.  The result is
-always what ``Tokenizer.encode(text, add_special_tokens=False)`` returns.
+model of the ``tokenizers`` library.  Texts with other characters go to the library whole.  The
+result is always what ``Tokenizer.encode(text, add_special_tokens=False)`` returns.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import cache
+from itertools import batched
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Memory (bytes, about) for the words that a worker remembers.
 CACHED_BYTES = 40_000_000
@@ -24,22 +26,23 @@ _ENTRY_BYTES = 230
 #: Longer words are encoded each time.
 LONGEST_WORD = 100
 
-#: Characters whose words are held at once.
+#: The words of longer texts (characters) are taken part by part and not all listed first.
 _CHUNK = 1_000_000
 
 _LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
 _NUMBERS = "0-9²³¹¼½¾"
 _BLANKS = "\t-\r \x85\xa0"
 _ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
-#: Word rules by the type of the tokenizer's (first) pre-tokenizer.
+#: Word rules by the type of the tokenizer's (first) pre-tokenizer, with the most frequent words first.
 _RULES = {
     "ByteLevel": re.compile(
-        f"{_ENDINGS}| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_BLANKS}{_LETTERS}{_NUMBERS}]+"
+        f" [{_LETTERS}]+|[{_LETTERS}]+|{_ENDINGS}| ?[{_NUMBERS}]+| ?[^{_BLANKS}{_LETTERS}{_NUMBERS}]+"
         f"|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]+"
     ),
-    "Split": re.compile(f"{_ENDINGS}|[{_LETTERS}]+|[{_NUMBERS}]|[^{_BLANKS}{_LETTERS}{_NUMBERS}]+"),
+    "Split": re.compile(f"[{_LETTERS}]+|{_ENDINGS}|[{_NUMBERS}]|[^{_BLANKS}{_LETTERS}{_NUMBERS}]+"),
 }
-_PLAIN = re.compile(f" ?[{_LETTERS}]+")
+_SPELLING = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+((_BLANK, _),) = _SPELLING.pre_tokenize_str(" ")
 
 
 def _is_latin(text: str) -> bool:
@@ -57,6 +60,43 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Words(dict):
+    """The ids of words as little-endian unsigned 32-bit integers; a word that is not here is encoded.
+
+    Words that came back stay: when half of :data:`CACHED_BYTES` is taken the words step back, those
+    asked for again return, and the others go the next time.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenize = tokenizer.model.tokenize
+        self.older: dict[str, bytes] = {}
+        self.bytes = self.older_bytes = 0
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.pop(word, None)
+        if ids is None:
+            # the model takes a single word at once, without the search for words that a text needs
+            tokens = [t.id for t in self.tokenize(_spelled(word))]
+            ids = struct.pack(f"<{len(tokens)}I", *tokens)
+            if len(word) > LONGEST_WORD:
+                return ids
+        taken = _ENTRY_BYTES + len(word) + len(ids)
+        if self.bytes + taken > CACHED_BYTES // 2:
+            self.older, self.older_bytes = dict(self), self.bytes
+            self.clear()
+            self.bytes = 0
+        self[word] = ids
+        self.bytes += taken
+        return ids
+
+
+def _spelled(word: str) -> str:
+    """A word in the characters that stand for its bytes in byte-level vocabularies."""
+    if word.isascii() and word.isprintable():
+        return word.replace(" ", _BLANK)
+    return _SPELLING.pre_tokenize_str(word)[0][0]
+
+
 class Encoder:
     """Encodes texts with the tokenizer file at ``path``."""
 
@@ -66,70 +106,29 @@ class Encoder:
         kind = type(self.tokenizer.pre_tokenizer).__name__
         self.lower = kind == "Sequence"
         self.rule = _RULES["Split" if self.lower else "ByteLevel"]
-        self.known: dict[str, bytes] = {}
-        #: Known words that only one stretch of text has had so far.
-        self.once: set[str] = set()
-        self.held_bytes = 0
-        (self.between,) = self._whole(["0"])[0]
+        self.known = _Words(self.tokenizer)
         #: Bytes that hold any id of the vocabulary.
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
 
-    def _whole(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        # one call for all words of letters, with a digit between them, costs far less than a call each
-        plain = [w for w in words if _PLAIN.fullmatch(w)]
-        if plain:
-            ids = np.array(self._whole(["0".join(plain) + "0"])[0], dtype="<u4")
-            ends = (4 * np.flatnonzero(ids == self.between)).tolist()
-            raw = ids.tobytes()
-            self.known.update(zip(plain, map(raw.__getitem__, map(slice, [0, *(e + 4 for e in ends[:-1])], ends))))
-        others = list(words.difference(plain))
-        for word, ids in zip(others, self._whole(others)):
-            self.known[word] = np.array(ids, dtype="<u4").tobytes()
+    @property
+    def held_bytes(self) -> int:
+        return self.known.bytes + self.known.older_bytes
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null is empty."""
-        some: list[str] = []
-        size = 0
+        ids_of = self.known.__getitem__
         for text in texts:
-            some.append(text or "")
-            size += len(some[-1])
-            if size >= _CHUNK:
-                yield from self._encode(some)
-                some, size = [], 0
-        yield from self._encode(some)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        cut = [self.rule.findall(t.lower() if self.lower else t) if _is_latin(t) else None for t in texts]
-        needed = set().union(*(w for w in cut if w))
-        fresh = needed.difference(self.known)
-        self.once -= needed
-        self._learn(fresh)
-        self.once |= fresh
-        self.held_bytes += sum(map(self._size, fresh))
-        get = self.known.__getitem__
-        ids = [
-            np.array(self._whole([t])[0], dtype="<u4").tobytes() if words is None else b"".join(map(get, words))
-            for t, words in zip(texts, cut)
-        ]
-        self._forget([w for w in fresh if len(w) > LONGEST_WORD])
-        if self.held_bytes > CACHED_BYTES:
-            # words that came back are worth keeping, the others go
-            self._forget(list(self.once))
-        if self.held_bytes > CACHED_BYTES:
-            self._forget(list(self.known))
-        return ids
-
-    def _size(self, word: str) -> int:
-        return _ENTRY_BYTES + len(word) + len(self.known[word])
-
-    def _forget(self, words: list[str]) -> None:
-        self.held_bytes -= sum(map(self._size, words))
-        self.once.difference_update(words)
-        for word in words:
-            del self.known[word]
+            text = text or ""
+            if _is_latin(text):
+                text = text.lower() if self.lower else text
+                if len(text) < _CHUNK:
+                    yield b"".join(map(ids_of, self.rule.findall(text)))
+                else:
+                    some = batched((m[0] for m in self.rule.finditer(text)), 10_000)
+                    yield b"".join(b"".join(map(ids_of, words)) for words in some)
+            else:
+                whole = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+                yield np.array(whole.ids, dtype="<u4").tobytes()
 
 
 @cache

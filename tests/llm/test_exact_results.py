@@ -3,6 +3,7 @@
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from itertools import combinations
 
@@ -296,6 +297,18 @@ def test_remembered_words_are_limited_in_bytes(monkeypatch):
     assert sum(len(w) + len(i) + 200 for w, i in own.known.items()) <= own.held_bytes <= 200_000
 
 
+def test_words_of_a_long_text_are_not_listed():
+    path = tokens.tokenizer_path(token_index.TOKENIZER)
+    own, text = tokens.Encoder(path), "so it is " * 200_000
+    tracemalloc.start()
+    (ids,) = own.encode([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    # a word takes its ids and a place in the row of words, not a string of its own
+    assert peak < 25 * 600_000
+
+
 def test_clean_texts_in_languages_without_a_reference_are_kept(spark, sf):
     # made-up sentences; the corpus has neither language
     italian = ("La casa di mia nonna è in una piccola via del centro e non è lontana dalla stazione. Per arrivare si "
