@@ -17,12 +17,14 @@ vertices that hold rank and grows as they reach others.  Each round is written t
 in the checkpoint root (or the caller's ``state_dir``), which cuts the lineage and lets a
 stopped run resume from its last completed round.  The edge table is hash-partitioned by
 source (salted for hot sources, see :class:`Edges`) once and persisted, so a round
-shuffles only per-node rows, never the edges.
+shuffles only per-node rows, never the edges.  A state that holds every vertex is written in
+buckets by node that match the edges, so that only the rank that is sent moves.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from typing import Callable
 
 from pyspark import StorageLevel
@@ -30,7 +32,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators.joins import DEFAULT_BROADCAST_ROWS, sized_broadcast
-from quire.session import finished_step, scratch_path, write_step
+from quire.session import finished_step, scratch_path, setting, write_step
 
 DAMPING = 0.85
 
@@ -82,6 +84,17 @@ def _round_path(state_dir: str, k: int) -> str:
     return f"{state_dir}/round-{k:05d}"
 
 
+def _bucketed_round(spark: SparkSession, path: str, buckets: int) -> str:
+    """A table over the files of a round in ``path``, which knows them to be dealt by node.
+
+    Dropping the table leaves the files.
+    """
+    name = f"quire_round_{uuid.uuid4().hex}"
+    place = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"create table {name} ({STATE_DDL}) using parquet clustered by (node) into {buckets} buckets location '{place}'")
+    return name
+
+
 def last_completed_round(spark: SparkSession, state_dir: str, limit: int) -> int | None:
     """Highest round ``<= limit`` whose state was completely written, if any."""
     for k in range(limit, -1, -1):
@@ -116,6 +129,7 @@ class Edges:
             self._salt_count = count
         # a constant salt would be dropped from the join's keys and the edges dealt again each round
         self.keys = ["src", "_salt"] if self.salts else ["src"]
+        self.partitions = n
         # sorted once here, or every round's join would sort the edges again
         self.df = e.repartition(n, *self.keys).sortWithinPartitions(*self.keys).persist(StorageLevel.MEMORY_AND_DISK)
         # how the edges are dealt is known to the planner only once they are there
@@ -161,6 +175,23 @@ def rank_round(edges: Edges, state: DataFrame, damping: float, dang: float | Dat
     return met.select("set_id", "node", "deg", "t", "prev", rank.alias("rank"))
 
 
+def full_round(edges: Edges, state: DataFrame, damping: float, dang: float) -> DataFrame:
+    """One round over the ``state`` of a single set that holds every vertex; the result is as that of
+    :func:`rank_round`.
+
+    The state stays where it is: only the sums sent to each node are shuffled.
+    """
+    shares = state.where(F.col("deg") > 0).select(F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
+    inflow = edges.df.join(edges.salted(shares), edges.keys).groupBy(F.col("dst").alias("node")).agg(
+        F.sum("share").alias("inflow")
+    )
+    d = float(damping)
+    rank = F.lit(d) * F.coalesce("inflow", F.lit(0.0)) + F.lit((1.0 - d) + d * float(dang)) * F.col("t")
+    return state.withColumnRenamed("rank", "prev").join(inflow, "node", "left").select(
+        "set_id", "node", "deg", "t", "prev", rank.alias("rank")
+    )
+
+
 def dead_end_rank(state: DataFrame) -> DataFrame:
     """``(set_id, dead)``: the rank that each set's dead ends hold."""
     return state.groupBy("set_id").agg(
@@ -208,11 +239,16 @@ def run_rounds(
     few = len(set_ids) <= DEFAULT_BROADCAST_ROWS
     held = dead_end_rank(state).first()["dead"] if single else None
     e = Edges(edges, partitions)
+    full = single and "dst_deg" not in e.df.columns
+    table = None
     k = done
     try:
         while k < rounds:
-            dead = dead_end_rank(state)
-            nxt = rank_round(e, state.select(*cols), damping, held if single else F.broadcast(dead) if few else dead)
+            if full:
+                nxt = full_round(e, state.select(*cols), damping, held)
+            else:
+                dead = dead_end_rank(state)
+                nxt = rank_round(e, state.select(*cols), damping, held if single else F.broadcast(dead) if few else dead)
             k += 1
             seen = Observation(f"round-{k}")
             nxt = nxt.observe(
@@ -220,10 +256,18 @@ def run_rounds(
                 F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("dead"),
                 F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("change"),
             )
-            write_step(nxt.select(*cols), _round_path(state_dir, k))
+            if full:
+                before, table = table, _bucketed_round(spark, f"{_round_path(state_dir, k)}/{uuid.uuid4().hex[:12]}", e.partitions)
+                # the sums arrive in as many parts as the edges and the state have
+                with setting(spark, "spark.sql.shuffle.partitions", str(e.partitions)):
+                    nxt.select(*cols).write.insertInto(table)
+                state = spark.table(table)
+                _drop(spark, before)
+            else:
+                write_step(nxt.select(*cols), _round_path(state_dir, k))
+                state = _read_round(spark, state_dir, k)
             got = seen.get
             held = got.get("dead") or 0.0
-            state = _read_round(spark, state_dir, k)
             if on_round is not None:
                 on_round(k, state)
             change = got.get("change")
@@ -231,7 +275,13 @@ def run_rounds(
                 break
     finally:
         e.unpersist()
-    return state.select(*cols), k
+        _drop(spark, table)
+    return _read_round(spark, state_dir, k).select(*cols), k
+
+
+def _drop(spark: SparkSession, table: str | None) -> None:
+    if table is not None:
+        spark.sql(f"drop table if exists {table}")
 
 
 def uniform_start(vertices: DataFrame) -> DataFrame:

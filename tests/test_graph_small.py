@@ -156,3 +156,21 @@ def test_personalized_rounds_hold_reached_nodes_only(spark, workdir):
     assert {r["node"]: r["rank"] for r in ranks.collect()} == {1: 0.5, 2: 0.25, 3: 0.125, 5: 0.0, 6: 0.0}
     held = [spark.read.parquet(ranking.finished_step(spark, f"{workdir}/round-{k:05d}")).count() for k in range(3)]
     assert held == [1, 2, 3]
+
+
+def test_ranks_stay_with_the_links_of_their_nodes(spark):
+    edges = spark.range(60).selectExpr("id % 20 src", "(id * 7) % 20 dst")
+    vertices = edges.groupBy("src").count().toDF("node", "deg")
+    links = ranking.Edges(edges, 3)
+    plans = []
+
+    def look(k, state):
+        if k:
+            sent = state.hint("merge").join(links.df, F.col("node") == F.col("src"))
+            plans.append(sent._jdf.queryExecution().executedPlan().toString())
+
+    ranking.run_rounds(edges, ranking.uniform_start(vertices), 2, on_round=look, partitions=3)
+    links.unpersist()
+    # the links themselves were dealt once, before they were kept
+    assert len(plans) == 2 and all("Exchange" not in p.split("InMemoryRelation")[0] for p in plans), plans
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("quire_round")]
