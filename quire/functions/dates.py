@@ -26,7 +26,7 @@ def trimmed(c) -> Column:
 
 
 def _strict_day(text: Column) -> Column:
-    return F.when(text.rlike(_ISO_DAY), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
 def day_of(c) -> Column:
