@@ -20,7 +20,7 @@ import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Memory (bytes, about) for the words that a worker remembers.
-CACHED_BYTES = 40_000_000
+CACHED_BYTES = 80_000_000
 #: What a remembered word takes besides its characters and ids.
 _ENTRY_BYTES = 230
 #: Longer words are encoded each time.
@@ -42,7 +42,8 @@ _RULES = {
     "Split": re.compile(f"[{_LETTERS}]+|{_ENDINGS}|[{_NUMBERS}]|[^{_BLANKS}{_LETTERS}{_NUMBERS}]+"),
 }
 _SPELLING = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-((_BLANK, _),) = _SPELLING.pre_tokenize_str(" ")
+#: The characters that stand for the bytes of a Latin-1 character in byte-level vocabularies.
+_SPELLED = {c: _SPELLING.pre_tokenize_str(chr(c))[0][0] for c in range(256)}
 
 
 def _is_latin(text: str) -> bool:
@@ -91,10 +92,10 @@ class _Words(dict):
 
 
 def _spelled(word: str) -> str:
-    """A word in the characters that stand for its bytes in byte-level vocabularies."""
+    """A Latin-1 word in the characters that stand for its bytes in byte-level vocabularies."""
     if word.isascii() and word.isprintable():
-        return word.replace(" ", _BLANK)
-    return _SPELLING.pre_tokenize_str(word)[0][0]
+        return word.replace(" ", _SPELLED[32])
+    return word.translate(_SPELLED)
 
 
 class Encoder:

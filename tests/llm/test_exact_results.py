@@ -297,6 +297,15 @@ def test_remembered_words_are_limited_in_bytes(monkeypatch):
     assert sum(len(w) + len(i) + 200 for w, i in own.known.items()) <= own.held_bytes <= 200_000
 
 
+def test_words_that_come_back_are_encoded_once():
+    own = tokens.Encoder(tokens.tokenizer_path(token_index.TOKENIZER))
+    encoded, tokenize = [], own.known.tokenize
+    own.known.tokenize = lambda word: encoded.append(word) or tokenize(word)
+    text = " ".join(f"{chr(97 + k % 26)}{'é' * (k % 3)}" + "".join(chr(97 + int(d)) for d in str(k)) for k in range(140_000))
+    first, again = own.encode([text, text])
+    assert first == again and len(encoded) == len(set(encoded)) == 140_000
+
+
 def test_words_of_a_long_text_are_not_listed():
     path = tokens.tokenizer_path(token_index.TOKENIZER)
     own, text = tokens.Encoder(path), "so it is " * 200_000
